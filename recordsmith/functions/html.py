@@ -249,7 +249,10 @@ def _grid_features(grid: Element) -> dict:
             p = p.parent
         if in_cell:
             links.append({"href": href, "text": a.text()})
-    return {"tr_count": len(trs), "rows": rows, "links": links}
+    header = []
+    if trs:
+        header = [c.text() for c in trs[0].iter() if c.tag in ("td", "th")]
+    return {"tr_count": len(trs), "rows": rows, "links": links, "header": header}
 
 
 def _action_features(table: Element) -> dict:

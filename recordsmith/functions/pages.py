@@ -25,6 +25,7 @@ PAGE_TYPE = _s(
         ("tr_count", IntegerType()),
         ("rows", ArrayType(_s(("row_pos", LongType()), ("cells", ArrayType(CELL_TYPE))))),
         ("links", ArrayType(_s(("href", StringType()), ("text", StringType())))),
+        ("header", ArrayType(StringType())),
     )),
     ("action", _s(
         ("tbody_tr_count", IntegerType()),
