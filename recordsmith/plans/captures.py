@@ -153,3 +153,47 @@ def reachable_pages_job(spark: SparkSession, root: str) -> DataFrame:
 
 def capture_coverage_job(spark: SparkSession, root: str) -> DataFrame:
     return capture_coverage(t.read_captures(spark, root))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the capture-level queries return; tests compare the jobs with them.
+DISTINCT_CAPTURES_SQL = """
+SELECT source, run_id, search_key, page_no, kind, row_idx, url, captured_at, arrived_at,
+       CAST(octet_length(encode(html)) AS BIGINT) AS html_bytes, CAST(count(*) AS BIGINT) AS copies
+FROM captures
+GROUP BY source, run_id, search_key, page_no, kind, row_idx, url, html, captured_at, arrived_at
+"""
+
+READ_CAPTURES_SQL = """
+WITH d AS (
+  SELECT source, run_id, coalesce(search_key, '') AS search_key, page_no, kind, row_idx, url,
+         captured_at, html IS NULL AS no_html, CAST(count(*) AS BIGINT) AS copies
+  FROM captures
+  GROUP BY source, run_id, search_key, page_no, kind, row_idx, url, html, captured_at, arrived_at
+), r AS (
+  SELECT *, CASE
+    WHEN source IS NULL OR run_id IS NULL OR page_no IS NULL OR kind IS NULL OR captured_at IS NULL
+      THEN 'missing_field'
+    WHEN kind NOT IN ('listing', 'detail') THEN 'bad_kind'
+    WHEN (kind = 'detail' AND (row_idx IS NULL OR row_idx < 0)) OR (kind = 'listing' AND row_idx IS NOT NULL)
+      THEN 'bad_row_idx'
+    WHEN page_no < 1 THEN 'bad_page'
+    WHEN no_html THEN 'no_html'
+  END AS reason FROM d
+)
+SELECT source, run_id, search_key, page_no, kind, row_idx, url, captured_at, copies,
+       reason IS NULL AS valid, reason
+FROM r
+"""
+
+LATE_CAPTURES_SQL = """
+WITH d AS (
+  SELECT DISTINCT source, run_id, search_key, page_no, kind, row_idx, url, html, captured_at, arrived_at
+  FROM captures
+)
+SELECT l.source, l.run_id, l.search_key, l.page_no, l.kind, l.row_idx, l.captured_at, l.arrived_at,
+       (SELECT CAST(count(*) AS BIGINT) FROM d o
+        WHERE o.source = l.source AND o.run_id > l.run_id AND o.arrived_at < l.arrived_at) AS overtaken
+FROM d l
+WHERE epoch_us(l.arrived_at) - epoch_us(l.captured_at) > 3600000000
+"""
