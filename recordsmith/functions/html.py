@@ -11,6 +11,7 @@ from one parse.  All joining, deduplication and counting happens in Spark.
 from __future__ import annotations
 
 import re
+from html import unescape
 from html.parser import HTMLParser
 
 VOID_TAGS = frozenset(
@@ -38,13 +39,19 @@ def clean_text(text: str) -> str:
 
 
 class Element:
-    __slots__ = ("tag", "attrs", "children", "parent")
+    __slots__ = ("tag", "attrs", "children", "parent", "doc", "idx", "end")
 
-    def __init__(self, tag, attrs, parent):
+    def __init__(self, tag, attrs, parent, doc=None):
         self.tag = tag
         self.attrs = attrs
         self.children = []
         self.parent = parent
+        # All elements of the document in creation (document) order.  An
+        # element's descendants are exactly those created while it was open:
+        # doc[idx + 1:end].
+        self.doc = doc
+        self.idx = 0
+        self.end = None
 
     def has_class(self, name: str) -> bool:
         cls = self.attrs.get("class")
@@ -52,15 +59,8 @@ class Element:
 
     def iter(self):
         """Descendant elements in document order (self excluded)."""
-        stack = [iter(self.children)]
-        while stack:
-            for child in stack[-1]:
-                if isinstance(child, Element):
-                    yield child
-                    stack.append(iter(child.children))
-                    break
-            else:
-                stack.pop()
+        end = self.end if self.end is not None else len(self.doc)
+        return self.doc[self.idx + 1:end]
 
     def find_all(self, tag: str):
         return [e for e in self.iter() if e.tag == tag]
@@ -104,7 +104,9 @@ class Element:
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.root = Element("#document", {}, None)
+        self.doc = []
+        self.root = Element("#document", {}, None, self.doc)
+        self.root.idx = -1
         self.stack = [self.root]
 
     # -- stack helpers -------------------------------------------------
@@ -118,13 +120,23 @@ class _TreeBuilder(HTMLParser):
         return -1
 
     def _pop_to(self, index):
+        n = len(self.doc)
+        for el in self.stack[index:]:
+            el.end = n
         del self.stack[index:]
 
+    def _pop(self):
+        self.stack.pop().end = len(self.doc)
+
     def _push(self, tag, attrs):
         parent = self.stack[-1]
-        el = Element(tag, attrs, parent)
+        el = Element(tag, attrs, parent, self.doc)
+        el.idx = len(self.doc)
+        self.doc.append(el)
         parent.children.append(el)
-        if tag not in VOID_TAGS:
+        if tag in VOID_TAGS:
+            el.end = el.idx + 1
+        else:
             self.stack.append(el)
         return el
 
@@ -170,7 +182,7 @@ class _TreeBuilder(HTMLParser):
                 self._pop_to(i)
         elif tag == "option":
             if self.stack[-1].tag == "option":
-                self.stack.pop()
+                self._pop()
         if tag in P_CLOSERS:
             i = self._index_in_scope(("p",), ("button", "td", "th", "table"))
             if i > 0:
@@ -180,7 +192,7 @@ class _TreeBuilder(HTMLParser):
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
         if tag not in VOID_TAGS and self.stack[-1].tag == tag:
-            self.stack.pop()
+            self._pop()
 
     def handle_endtag(self, tag):
         if tag in VOID_TAGS:
@@ -199,9 +211,65 @@ class _TreeBuilder(HTMLParser):
         self.stack[-1].children.append(data)
 
 
+# One regular expression finds every markup token; text lies between tokens.
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)"                                   # comment (unterminated runs to EOF)
+    r"|<![^>]*>?|<\?[^>]*>?"                                # doctype, processing instruction
+    r"|</([a-zA-Z][^\s/>]*)[^>]*>"                          # end tag
+    r"|<([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",  # start tag with attributes
+    re.S)
+_ATTR = re.compile(r"([^\s/>\"'=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+_RAW_TEXT = frozenset(("script", "style"))
+
+
+def _feed(builder: "_TreeBuilder", html: str) -> None:
+    """Tokenize ``html`` and drive ``builder``'s callbacks in document order."""
+    pos, n = 0, len(html)
+    find = _TOKEN.search
+    while pos < n:
+        m = find(html, pos)
+        if m is None:
+            builder.handle_data(unescape(html[pos:]))
+            break
+        if m.start() > pos:
+            builder.handle_data(unescape(html[pos:m.start()]))
+        pos = m.end()
+        end_tag, start_tag = m.group(1), m.group(2)
+        if end_tag is not None:
+            builder.handle_endtag(end_tag.lower())
+        elif start_tag is not None:
+            tag = start_tag.lower()
+            raw = m.group(3)
+            attrs = []
+            for a in _ATTR.finditer(raw):
+                value = next((g for g in a.groups()[1:] if g is not None), None)
+                attrs.append((a.group(1).lower(), None if value is None else unescape(value)))
+            if raw.rstrip().endswith("/"):
+                builder.handle_startendtag(tag, attrs)
+            else:
+                builder.handle_starttag(tag, attrs)
+            if tag in _RAW_TEXT:
+                close = re.compile(rf"</{tag}\s*>", re.I).search(html, pos)
+                stop = n if close is None else close.start()
+                text = html[pos:stop]
+                builder.handle_data(text)
+                if close is not None:
+                    builder.handle_endtag(tag)
+                    pos = close.end()
+                else:
+                    pos = n
+
+
 def parse_html(html: str) -> Element:
     """Parse ``html`` into an element tree; unclosed elements end at EOF."""
     builder = _TreeBuilder()
+    _feed(builder, html)
+    return builder.root
+
+
+def parse_html_stdlib(html: str) -> Element:
+    """The same tree built with the standard library tokenizer (slower; used to verify)."""
+    builder = _TreeBuilder()
     builder.feed(html)
     builder.close()
     return builder.root

@@ -30,6 +30,21 @@ def restrict_to_layouts(captures: DataFrame, registries: DataFrame, *layouts: st
     return captures.join(F.broadcast(sources_with_layout(registries, *layouts)), "source", "left_semi")
 
 
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Give page parsing at least one task per core.
+
+    Parsing is CPU-bound, and a small capture file may hold only a few
+    Parquet row groups (one scan task each).  When the scan yields fewer
+    partitions than the cluster has cores, rows are spread round-robin first;
+    a large scan already has enough partitions and is left alone, so no page
+    bodies are shuffled at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores * 2)
+    return df
+
+
 def parsed_pages(captures: DataFrame, kind: str | None = None, parts=PAGE_PARTS,
                  extra=("url", "captured_at", "arrived_at")) -> DataFrame:
     """One row per distinct capture with the requested parsed ``parts``.
@@ -38,6 +53,7 @@ def parsed_pages(captures: DataFrame, kind: str | None = None, parts=PAGE_PARTS,
     without the requested structures.
     """
     src = captures if kind is None else captures.where(F.col("kind") == kind)
+    src = spread_for_parsing(src)
     parsed = src.select(*CAPTURE_KEY, *extra, F.col("html").isNull().alias("html_null"),
                         parse_page(F.col("html")).alias("_page"))
     parsed = parsed.select(*CAPTURE_KEY, *extra, "html_null",

@@ -11,25 +11,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordsmith.operators.scan import Running, prefix_scan
+from recordsmith.operators.scan import DEFAULT_BLOCK, Running, largest_group, prefix_scan
 from recordsmith.schemas import PAGE_KEY, SEARCH_KEY
 from recordsmith.session import checkpoint_root
 
 GOOD = ("ok", "empty")
 
 
-def failure_streaks(status: DataFrame, limit: int = 5) -> DataFrame:
+def failure_streaks(status: DataFrame, limit: int = 5, check_size: bool = False) -> DataFrame:
     """Add ``streak`` (failed pages in a row ending here) and ``excluded``.
 
     A page is excluded when an earlier page of its search already reached
     ``limit`` failures in a row; the page that reaches it is kept.  The streak
     is the running failure count minus its value at the last good page.
+    With ``check_size`` (a materialized ``status``) search sizes are measured
+    once to choose between one window per search and the two-level scan.
     """
     failed = (F.col("status") == "failed").cast("int")
+    fits = check_size and largest_group(status, SEARCH_KEY) <= DEFAULT_BLOCK
     s = prefix_scan(status.withColumn("_failed", failed), SEARCH_KEY, ["page_no"],
-                    [Running("_cum_fail", F.col("_failed"))])
+                    [Running("_cum_fail", F.col("_failed"))], fits=fits)
     s = prefix_scan(s, SEARCH_KEY, ["page_no"],
-                    [Running("_good_fail", F.when(F.col("status") != "failed", F.col("_cum_fail")), "max")])
+                    [Running("_good_fail", F.when(F.col("status") != "failed", F.col("_cum_fail")), "max")],
+                    fits=fits)
     s = s.withColumn("streak", (F.col("_cum_fail") - F.coalesce("_good_fail", F.lit(0))).cast("long"))
     cut = (s.where(F.col("streak") >= limit).groupBy(*SEARCH_KEY)
            .agg(F.min("page_no").alias("_cut_page")))
@@ -38,7 +42,7 @@ def failure_streaks(status: DataFrame, limit: int = 5) -> DataFrame:
             .drop("_failed", "_cum_fail", "_good_fail", "_cut_page"))
 
 
-def running_progress(pages: DataFrame, new_col: str = "new") -> DataFrame:
+def running_progress(pages: DataFrame, new_col: str = "new", check_size: bool = False) -> DataFrame:
     """Add ``totalRecords`` (running sum of ``new_col``) and ``lastPage``.
 
     ``lastPage`` is the largest ok or empty page so far (all-duplicate pages
@@ -47,7 +51,7 @@ def running_progress(pages: DataFrame, new_col: str = "new") -> DataFrame:
     s = prefix_scan(pages, SEARCH_KEY, ["page_no"], [
         Running("totalRecords", F.col(new_col)),
         Running("_last", F.when(F.col("status").isin(*GOOD), F.col("page_no")), "max"),
-    ])
+    ], check_size=check_size)
     return (s.withColumn("totalRecords", F.col("totalRecords").cast("long"))
             .withColumn("lastPage", F.coalesce(F.col("_last"), F.lit(0)).cast("long")).drop("_last"))
 

@@ -47,14 +47,34 @@ def _combine(op: str, carry: Column, local: Column) -> Column:
     return F.greatest(carry, local)
 
 
+def largest_group(df: DataFrame, by: list) -> int:
+    """Rows in the largest group of ``df`` (runs a small aggregate job)."""
+    row = df.groupBy(*by).count().agg(F.max("count")).first()
+    return int(row[0] or 0)
+
+
 def prefix_scan(df: DataFrame, by: list, order: list, specs: list,
-                block_size: int = DEFAULT_BLOCK) -> DataFrame:
+                block_size: int = DEFAULT_BLOCK, check_size: bool = False,
+                fits: bool = False) -> DataFrame:
     """Add each :class:`Running` column of ``specs`` to ``df``.
 
     ``by`` are the group columns; ``order`` the ordering columns, the last of
     which must be an integer position (for example ``page_no`` or
     ``line_no``).  Rows must be unique on ``by + order``.
+
+    With ``check_size`` (for a materialized ``df``, where the check is cheap)
+    the group sizes are measured first; when no group exceeds ``block_size``
+    rows, one window per group is as bounded as a block and is used directly.
+    ``fits`` says the caller has already measured that.
     """
+    if fits or (check_size and largest_group(df, by) <= block_size):
+        w = Window.partitionBy(*by).orderBy(*order)
+        out = df
+        for s in specs:
+            frame = w.rowsBetween(Window.unboundedPreceding, 0 if s.inclusive else -1)
+            agg = _agg(s.op, s.value).over(frame)
+            out = out.withColumn(s.name, F.coalesce(agg, F.lit(0)) if s.op == "sum" else agg)
+        return out
     pos = order[-1]
     outer = list(order[:-1])
     blk = "__blk"

@@ -24,6 +24,7 @@ from recordsmith.schemas import PAGE_KEY, PROFILE, SEARCH_KEY
 from recordsmith.sources import history as hist
 from recordsmith.sources import progress as prog
 from recordsmith.sources import tables as t
+from recordsmith.session import checkpoint_root
 
 ARRIVAL = ["run_id", "search_key", "page_no", "row_idx"]
 ROW_KEY = PAGE_KEY + ["row_idx"]
@@ -61,16 +62,20 @@ def failure_cutoff(captures: DataFrame, limit: int = 5) -> DataFrame:
 
 
 def cards_pages_read(captures: DataFrame, registries: DataFrame, progress: DataFrame | None = None,
-                     limit: int = 5) -> DataFrame:
+                     limit: int = 5, listing: DataFrame | None = None,
+                     check_size: bool = False) -> DataFrame:
     """Listing pages of card registries that ingestion reads.
 
     With ``progress`` (one row per search), pages up to its ``lastPage`` are
     skipped first, and the failure count starts at zero on the rest.
+    ``listing`` may pass already parsed listing pages of the card registries.
     """
-    status = ex.page_status(listing_pages(captures, registries, "cards"))
+    if listing is None:
+        listing = listing_pages(captures, registries, "cards")
+    status = ex.page_status(listing)
     if progress is not None:
         status = pg.pages_after_progress(status, progress).drop("lastPage")
-    return pg.failure_streaks(status, limit)
+    return pg.failure_streaks(status, limit, check_size=check_size)
 
 
 # -- row level ----------------------------------------------------------------
@@ -106,11 +111,15 @@ def attach_details(captures: DataFrame) -> DataFrame:
                       F.when(F.col("outcome") == "ok", F.col("licenseNumber")).alias("licenseNumber"))
 
 
-def profile_rows(captures: DataFrame, registries: DataFrame, pages_read: DataFrame) -> DataFrame:
+def profile_rows(captures: DataFrame, registries: DataFrame, pages_read: DataFrame,
+                 listing: DataFrame | None = None, details: DataFrame | None = None) -> DataFrame:
     """Attached action rows of the pages read (after the failure cutoff)."""
     kept = pages_read.where(~F.col("excluded")).select(*PAGE_KEY)
-    listing = listing_pages(captures, registries, "cards").join(kept, PAGE_KEY, "left_semi")
-    return attach(ex.action_rows(listing), detail_pages(captures, registries, "cards"))
+    if listing is None:
+        listing = listing_pages(captures, registries, "cards")
+    if details is None:
+        details = detail_pages(captures, registries, "cards")
+    return attach(ex.action_rows(listing.join(kept, PAGE_KEY, "left_semi")), details)
 
 
 def profile_history_keys(history_lines: DataFrame) -> DataFrame:
@@ -134,8 +143,11 @@ def with_profile_provenance(df: DataFrame) -> DataFrame:
 class ProfileRun:
     """One ingestion over card registries, optionally resumed from saved progress.
 
-    Holds the intermediate tables so the record, statistics and progress views
-    of one run share the same plan fragments.
+    The parsed pages and each intermediate table are stored once with a
+    reliable checkpoint (in the session's shared checkpoint folder): the
+    record, statistics and progress views then read stored rows instead of
+    re-parsing pages, lineage stays short, and a lost executor costs only the
+    step it was running.
     """
 
     def __init__(self, captures: DataFrame, registries: DataFrame, history_lines: DataFrame,
@@ -156,9 +168,13 @@ class ProfileRun:
                              .where(F.col("licenseNumber") != ""))
             seen = seen.unionByName(progress_keys)
         self.seen = seen
-        self.pages = cards_pages_read(captures, registries, progress, limit)
-        self.rows = profile_rows(captures, registries, self.pages)
-        self.labelled = classify(self.rows, seen)
+        checkpoint_root(captures.sparkSession)
+        listing = listing_pages(captures, registries, "cards").checkpoint()
+        details = detail_pages(captures, registries, "cards").checkpoint()
+        self.pages = cards_pages_read(captures, registries, progress, limit, listing,
+                                      check_size=True).checkpoint()
+        self.rows = profile_rows(captures, registries, self.pages, listing, details).checkpoint()
+        self.labelled = classify(self.rows, seen).checkpoint()
 
     def new_records(self) -> DataFrame:
         """New records with their arrival columns."""
@@ -185,14 +201,14 @@ class ProfileRun:
             "has_next", "streak")
 
     def running_progress(self) -> DataFrame:
-        return pg.running_progress(self.page_stats())
+        return pg.running_progress(self.page_stats().checkpoint(), check_size=True)
 
     def write_progress(self) -> DataFrame:
         """Progress to save after each page read: last good page, records so far, keys seen."""
-        running = self.running_progress()
+        running = self.running_progress().checkpoint()
         hist_count = self.seen.distinct().groupBy("source").agg(F.count("*").alias("_hist"))
         by_source = prefix_scan(running, ["source"], ["run_id", "search_key", "page_no"],
-                                [Running("_accepted", F.col("new"))])
+                                [Running("_accepted", F.col("new"))], check_size=True)
         return (by_source.join(hist_count, "source", "left")
                 .select(*PAGE_KEY, "status", "lastPage", "totalRecords",
                         (F.coalesce("_hist", F.lit(0)) + F.col("_accepted")).cast("long").alias("seen_keys")))
