@@ -78,12 +78,15 @@ def fallback_key(*cols: Column) -> Column:
 
 
 def json_line_is_object(line: Column) -> Column:
-    """True when ``line`` is exactly one JSON object (surrounding JSON whitespace allowed).
+    """True when ``line`` is exactly one strict JSON object (surrounding whitespace allowed).
 
-    ``from_json`` alone accepts trailing text and glued objects, so the line
-    is also parsed as the single element of a JSON array.
+    The variant parser is strict (no single quotes, bare keys, NaN or raw
+    control characters) but ignores trailing text, so the line must also
+    parse as the single element of a JSON array, which rejects glued objects
+    and trailing garbage.
     """
-    return (F.coalesce(line.rlike(r"^[ \t\n\r]*\{[\s\S]*\}[ \t\n\r]*$"), F.lit(False))
+    parsed = F.try_parse_json(line)
+    return (F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
             & F.coalesce(F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1,
                          F.lit(False)))
 
