@@ -78,3 +78,11 @@ def test_split_csv_line(spark):
     df = spark.createDataFrame([(x,) for x in lines], "l string")
     got = [r[0] for r in df.select(split_csv_line(F.col("l"))).collect()]
     assert got == [["a", "b"], ["x", None, "", "y"], ['x"y', "z"], None, None, [None]]
+
+
+def test_split_csv_line_long_fields(spark):
+    long_text = "word " * 40000
+    lines = [f'"{long_text}","b ""c"" d"', f'{long_text.strip()},x', f'"{long_text}""q""{long_text}"']
+    df = spark.createDataFrame([(x,) for x in lines], "l string")
+    got = [r[0] for r in df.select(split_csv_line(F.col("l"))).collect()]
+    assert got == [[long_text, 'b "c" d'], [long_text.strip(), "x"], [f'{long_text}"q"{long_text}']]
