@@ -64,6 +64,88 @@ def history_records(history_lines: DataFrame) -> DataFrame:
     return hist.import_history(history_lines).select("file_path", "line_no", "source", *HISTORY_FIELDS)
 
 
+# -- reference SQL (DuckDB, over the raw ``history_lines`` and ``progress_docs``) --
+# DuckDB's JSON reader is strict like JSON.parse: trailing text, glued objects
+# and single quotes are invalid, so ``json_valid`` plus an OBJECT type check
+# states "exactly one JSON object" independently of the Spark code.
+
+_HISTORY_LINE_FLAGS = r"""
+lines AS (
+  SELECT file_path, line_no, line,
+         regexp_matches(line, '[^ \t\n\r\f\x0B]') AS nonblank,
+         coalesce(CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' END, false) AS is_record
+  FROM history_lines WHERE file_path LIKE '%.jsonl'
+)"""
+
+_HISTORY_RECORDS = _HISTORY_LINE_FLAGS + """,
+recs AS (
+  SELECT file_path, line_no, nullif(regexp_extract(file_path, '^history/([^/]+)/', 1), '') AS source,
+         """ + ",\n         ".join(f"json_extract_string(line, '$.{f}') AS {f}" for f in HISTORY_FIELDS) + """
+  FROM lines WHERE is_record
+),
+keyed AS (
+  SELECT *,
+         CASE WHEN contains(regexp_extract(file_path, '([^/]*)$', 1), 'profiles')
+              THEN coalesce(nullif(licenseNumber, ''), nullif(licenseeName, ''))
+              ELSE nullif(licenseNumber, '') END AS key,
+         nullif(licenseNumber, '') IS NULL AS from_name
+  FROM recs
+)"""
+
+IMPORT_HISTORY_SQL = "WITH" + _HISTORY_RECORDS + """
+SELECT file_path, line_no, source, """ + ", ".join(HISTORY_FIELDS) + """ FROM recs
+"""
+
+HISTORY_REJECTS_SQL = "WITH" + _HISTORY_LINE_FLAGS + """
+SELECT file_path, line_no, position, line FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY file_path ORDER BY line_no) AS BIGINT) AS position
+  FROM lines WHERE nonblank)
+WHERE NOT is_record
+"""
+
+HISTORY_KEYS_SQL = "WITH" + _HISTORY_RECORDS + """
+SELECT source, key, bool_and(from_name) AS from_name FROM keyed WHERE key IS NOT NULL GROUP BY source, key
+"""
+
+HISTORY_STATS_SQL = "WITH" + _HISTORY_RECORDS + """
+SELECT l.file_path, l.bytes, l.nonblank_lines, l.records, l.nonblank_lines - l.records AS rejects,
+       coalesce(k.distinct_keys, 0) AS distinct_keys
+FROM (SELECT file_path, CAST(sum(octet_length(encode(line)) + 1) AS BIGINT) AS bytes,
+             CAST(count(*) FILTER (WHERE nonblank) AS BIGINT) AS nonblank_lines,
+             CAST(count(*) FILTER (WHERE is_record) AS BIGINT) AS records
+      FROM lines GROUP BY file_path) l
+LEFT JOIN (SELECT file_path, CAST(count(DISTINCT key) AS BIGINT) AS distinct_keys
+           FROM keyed GROUP BY file_path) k USING (file_path)
+"""
+
+COMPACT_HISTORY_SQL = "WITH" + _HISTORY_RECORDS + """
+SELECT file_path, key, min(line_no) AS line_no, CAST(count(*) AS BIGINT) AS copies,
+       arg_min(coalesce(nullif(fullName, ''), nullif(licenseeName, ''), ''), line_no) AS fullName,
+       arg_min(coalesce(scrapedAt, ''), line_no) AS scrapedAt
+FROM keyed WHERE key IS NOT NULL GROUP BY file_path, key
+"""
+
+READ_PROGRESS_SQL = r"""
+WITH d AS (
+  SELECT *, coalesce(CASE WHEN json_valid(doc) THEN json_type(doc) = 'OBJECT' END, false) AS ok
+  FROM progress_docs
+)
+SELECT file_path, source, search_key, saved_at,
+       CASE WHEN ok AND json_type(doc, '$.lastPage') IN ('BIGINT', 'UBIGINT')
+            THEN CAST(json_extract(doc, '$.lastPage') AS BIGINT) ELSE 0 END AS lastPage,
+       CASE WHEN ok AND json_type(doc, '$.totalRecords') IN ('BIGINT', 'UBIGINT')
+            THEN CAST(json_extract(doc, '$.totalRecords') AS BIGINT) ELSE 0 END AS totalRecords,
+       CASE WHEN ok AND json_type(doc, '$.seenLicenses') = 'ARRAY'
+            THEN list_transform(list_filter(json_extract(doc, '$.seenLicenses[*]'),
+                                            lambda x: json_type(x) = 'VARCHAR'),
+                                lambda x: json_extract_string(x, '$'))
+            ELSE []::VARCHAR[] END AS seenLicenses,
+       NOT ok AS corrupt,
+       regexp_matches(file_path, '\.json.+$') AS stale
+FROM d
+"""
+
+
 # -- entry points over a folder of tables ------------------------------------
 
 def import_history_job(spark: SparkSession, root: str) -> DataFrame:
