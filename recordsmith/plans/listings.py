@@ -14,9 +14,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordsmith.functions.columns import iso_timestamp
 from recordsmith.operators import extract as ex
 from recordsmith.operators.dedup import drop_seen, first_per_key, require_key
+from recordsmith.operators.records import with_provenance
 from recordsmith.operators.sinks import csv_line, jsonl_line, write_outputs
 from recordsmith.schemas import LISTING, LISTING_CSV, PAGE_KEY, SEARCH_KEY, COMPACT
 from recordsmith.sources import history as hist
@@ -47,9 +47,7 @@ def listing_records(captures: DataFrame, registries: DataFrame) -> DataFrame:
 
 def with_listing_provenance(df: DataFrame) -> DataFrame:
     """Add sourceUrl (the registry), currentPageUrl and scrapedAt (UTC ISO text)."""
-    return (df.withColumn("sourceUrl", F.col("source"))
-            .withColumn("currentPageUrl", F.col("url"))
-            .withColumn("scrapedAt", iso_timestamp(F.col("captured_at"))))
+    return with_provenance(df)
 
 
 def new_listing_records(captures: DataFrame, registries: DataFrame,

@@ -14,13 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordsmith.functions.columns import iso_timestamp
 from recordsmith.operators import extract as ex
 from recordsmith.operators import paging as pg
 from recordsmith.operators.dedup import label_records
+from recordsmith.operators.records import PROFILE_CSV12_ALIASES, project_fields, with_provenance
 from recordsmith.operators.scan import Running, prefix_scan
 from recordsmith.operators.sinks import csv_line, jsonl_line
-from recordsmith.schemas import PAGE_KEY, PROFILE, SEARCH_KEY
+from recordsmith.schemas import PAGE_KEY, PROFILE, PROFILE_CSV12, SEARCH_KEY
 from recordsmith.sources import history as hist
 from recordsmith.sources import progress as prog
 from recordsmith.sources import tables as t
@@ -135,9 +135,7 @@ def classify(rows: DataFrame, seen: DataFrame) -> DataFrame:
 
 def with_profile_provenance(df: DataFrame) -> DataFrame:
     """sourceUrl is the registry; currentPageUrl and scrapedAt come from the detail capture."""
-    return (df.withColumn("sourceUrl", F.col("source"))
-            .withColumn("currentPageUrl", F.col("detail_url"))
-            .withColumn("scrapedAt", iso_timestamp(F.col("detail_captured_at"))))
+    return with_provenance(df, page_url="detail_url", captured_at="detail_captured_at")
 
 
 class ProfileRun:
@@ -253,6 +251,17 @@ def export_profile_csv(new_records: DataFrame) -> DataFrame:
                               csv_line(PROFILE, null_as_empty_quotes=True).alias("line"))
 
 
+def export_profile_csv12(new_records: DataFrame) -> DataFrame:
+    """New profile records as lines of the twelve-column CSV preset (profile dialect).
+
+    Its licenseeName, cityDetail and stateDetail columns are filled from the
+    record's fullName, city and state.
+    """
+    row = project_fields(new_records, ["sourceUrl", *PROFILE_CSV12], PROFILE_CSV12_ALIASES)
+    return row.select("sourceUrl", "licenseNumber",
+                      csv_line(PROFILE_CSV12, null_as_empty_quotes=True).alias("line"))
+
+
 def profile_records(captures: DataFrame) -> DataFrame:
     """The eleven card values of every detail capture that has a card."""
     return ex.profile_fields(detail_pages(captures))
