@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from recordsmith.operators.scan import DEFAULT_BLOCK, Running, largest_group, prefix_scan
 from recordsmith.schemas import PAGE_KEY, SEARCH_KEY
-from recordsmith.session import checkpoint_root
+from recordsmith.session import checkpoint_root, materialize
 
 GOOD = ("ok", "empty")
 
@@ -82,17 +82,20 @@ def reachable_pages(pages: DataFrame, links: DataFrame, max_rounds: int = 100_00
     """Breadth-first search from page 1 over numbered pager links, per search.
 
     Each round joins the frontier with the link edges and removes pages
-    already reached; it stops when the frontier is empty.  Each frontier is
-    written with a reliable checkpoint (to the shared checkpoint folder), and
-    the growing set of reached pages every few rounds, so lineage stays short
-    and a lost executor only costs the current round.
+    already reached; it stops when the frontier is empty.  Nodes and edges are
+    stored once; each frontier is written with a reliable checkpoint (to the
+    shared checkpoint folder), and the growing set of reached pages every few
+    rounds, so lineage stays short and a lost executor only costs the current
+    round.  The number of rounds is the largest hop count of any search.
     """
-    spark = pages.sparkSession
-    checkpoint_root(spark)
-    nodes = pages.select(*SEARCH_KEY, "page_no").distinct()
-    edges = (links.select(*SEARCH_KEY, F.col("page_no").alias("src"), F.col("number").alias("dst"))
-             .join(nodes.withColumnRenamed("page_no", "dst"), SEARCH_KEY + ["dst"], "left_semi")
-             .distinct())
+    checkpoint_root(pages.sparkSession)
+    # Nodes and edges are stored once: every round joins them again, and their
+    # inputs (pager links) come from parsing pages, which must not rerun per round.
+    nodes = materialize(pages.select(*SEARCH_KEY, "page_no").distinct(), "bfs_nodes")
+    edges = materialize(
+        links.select(*SEARCH_KEY, F.col("page_no").alias("src"), F.col("number").alias("dst"))
+        .join(nodes.withColumnRenamed("page_no", "dst"), SEARCH_KEY + ["dst"], "left_semi")
+        .distinct(), "bfs_edges")
     reached = nodes.where(F.col("page_no") == 1).withColumn("hops", F.lit(0).cast("long"))
     reached = reached.checkpoint()
     frontier = reached

@@ -24,7 +24,7 @@ from recordsmith.schemas import PAGE_KEY, PROFILE, PROFILE_CSV12, SEARCH_KEY
 from recordsmith.sources import history as hist
 from recordsmith.sources import progress as prog
 from recordsmith.sources import tables as t
-from recordsmith.session import checkpoint_root
+from recordsmith.session import materialize
 
 ARRIVAL = ["run_id", "search_key", "page_no", "row_idx"]
 ROW_KEY = PAGE_KEY + ["row_idx"]
@@ -141,8 +141,8 @@ def with_profile_provenance(df: DataFrame) -> DataFrame:
 class ProfileRun:
     """One ingestion over card registries, optionally resumed from saved progress.
 
-    The parsed pages and each intermediate table are stored once with a
-    reliable checkpoint (in the session's shared checkpoint folder): the
+    The parsed pages and each intermediate table are stored once as Parquet
+    in the session's shared checkpoint folder (``materialize``): the
     record, statistics and progress views then read stored rows instead of
     re-parsing pages, lineage stays short, and a lost executor costs only the
     step it was running.
@@ -166,13 +166,12 @@ class ProfileRun:
                              .where(F.col("licenseNumber") != ""))
             seen = seen.unionByName(progress_keys)
         self.seen = seen
-        checkpoint_root(captures.sparkSession)
-        listing = listing_pages(captures, registries, "cards").checkpoint()
-        details = detail_pages(captures, registries, "cards").checkpoint()
-        self.pages = cards_pages_read(captures, registries, progress, limit, listing,
-                                      check_size=True).checkpoint()
-        self.rows = profile_rows(captures, registries, self.pages, listing, details).checkpoint()
-        self.labelled = classify(self.rows, seen).checkpoint()
+        listing = materialize(listing_pages(captures, registries, "cards"), "listing_pages")
+        details = materialize(detail_pages(captures, registries, "cards"), "detail_pages")
+        self.pages = materialize(cards_pages_read(captures, registries, progress, limit, listing,
+                                                  check_size=True), "pages_read")
+        self.rows = materialize(profile_rows(captures, registries, self.pages, listing, details), "rows")
+        self.labelled = materialize(classify(self.rows, seen), "labelled")
 
     def new_records(self) -> DataFrame:
         """New records with their arrival columns."""
@@ -199,11 +198,11 @@ class ProfileRun:
             "has_next", "streak")
 
     def running_progress(self) -> DataFrame:
-        return pg.running_progress(self.page_stats().checkpoint(), check_size=True)
+        return pg.running_progress(materialize(self.page_stats(), "page_stats"), check_size=True)
 
     def write_progress(self) -> DataFrame:
         """Progress to save after each page read: last good page, records so far, keys seen."""
-        running = self.running_progress().checkpoint()
+        running = materialize(self.running_progress(), "running_progress")
         hist_count = self.seen.distinct().groupBy("source").agg(F.count("*").alias("_hist"))
         by_source = prefix_scan(running, ["source"], ["run_id", "search_key", "page_no"],
                                 [Running("_accepted", F.col("new"))], check_size=True)

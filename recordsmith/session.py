@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _PACKAGE_DIR = os.path.dirname(os.path.abspath(__file__))
 _SHIPPED_KEY = "recordsmith.shipped"
@@ -66,6 +67,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     return path
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` once as Parquet in the shared checkpoint folder and read it back.
+
+    This cuts lineage like a reliable checkpoint, but computes the plan only
+    once (an eager ``checkpoint()`` runs it a second time to write its files),
+    keeps the data columnar so later steps read only the columns they use, and
+    gives the planner the stored size for its join choices.  A retried job
+    writes to a new folder, so it never reads a half-written one.
+    """
+    spark = df.sparkSession
+    app = spark.sparkContext.applicationId
+    path = os.path.join(checkpoint_root(spark), "recordsmith-steps", app, f"{name}-{uuid.uuid4().hex}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Zip this package once per application and add it to the workers' path."""
     sc = spark.sparkContext
