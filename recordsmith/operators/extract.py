@@ -24,10 +24,12 @@ PAGE_PARTS = ("grid", "action", "no_results", "next_enabled", "card_count", "car
 def restrict_to_layouts(captures: DataFrame, registries: DataFrame, *layouts: str) -> DataFrame:
     """Captures of registries with one of ``layouts``.
 
-    The registry list is broadcast: it has one row per registry, a bound that
-    does not grow with the number of captured pages.
+    No broadcast hint: the registry list (one row per registry) is broadcast
+    by the planner only while its measured size is under
+    ``spark.sql.autoBroadcastJoinThreshold`` (adaptive execution re-checks
+    the runtime size); a list past it is joined with a shuffle instead.
     """
-    return captures.join(F.broadcast(sources_with_layout(registries, *layouts)), "source", "left_semi")
+    return captures.join(sources_with_layout(registries, *layouts), "source", "left_semi")
 
 
 def spread_for_parsing(df: DataFrame) -> DataFrame:

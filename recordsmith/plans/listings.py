@@ -108,7 +108,7 @@ def merge_new_into_history(registries: DataFrame, history_lines: DataFrame,
     """
     grid_sources = t.sources_with_layout(registries, "grid")
     old = (hist.import_history(history_lines)
-           .join(F.broadcast(grid_sources), "source", "left_semi")
+           .join(grid_sources, "source", "left_semi")
            .select(F.lit("history").alias("origin"),
                    F.coalesce(F.nullif(F.col("sourceUrl"), F.lit("")), F.col("source")).alias("sourceUrl"),
                    *[c for c in HISTORY_VIEW if c != "sourceUrl"]))

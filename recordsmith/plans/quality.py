@@ -28,7 +28,7 @@ def layout_drift(captures: DataFrame, registries: DataFrame) -> DataFrame:
     The expected grid header of a registry is its most frequent header.
     Single-cell rows (pager and section rows) are not counted as drift.
     """
-    layouts = F.broadcast(registries.select("source", "layout"))
+    layouts = registries.select("source", "layout")
     pages = ex.parsed_pages(captures).where(~F.col("html_null")).join(layouts, "source")
     base = [*CAPTURE_KEY, "layout"]
     is_grid = F.col("layout").isin(*GRID_CELLS)

@@ -167,14 +167,14 @@ def key_conflicts(captures: DataFrame, registries: DataFrame) -> DataFrame:
 
 def filter_professions(new_records: DataFrame, registries: DataFrame) -> DataFrame:
     """New listing records whose profession is one the registry is searched for (exact match)."""
-    wanted = F.broadcast(registries.select(F.col("source").alias("sourceUrl"),
-                                           F.explode("professions").alias("profession")).distinct())
+    wanted = registries.select(F.col("source").alias("sourceUrl"),
+                               F.explode("professions").alias("profession")).distinct()
     return new_records.join(wanted, ["sourceUrl", "profession"], "left_semi")
 
 
 def prefix_search(new_records: DataFrame, registries: DataFrame) -> DataFrame:
     """Each new listing record tagged with every search letter its upper-cased name starts with."""
-    keys = F.broadcast(registries.select(F.col("source").alias("sourceUrl"), "search_keys"))
+    keys = registries.select(F.col("source").alias("sourceUrl"), "search_keys")
     tagged = new_records.join(keys, "sourceUrl").select(
         "sourceUrl", "licenseNumber", "fullName",
         F.explode(F.filter("search_keys", lambda k: F.upper(F.col("fullName")).startswith(k))).alias("letter"))

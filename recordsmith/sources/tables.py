@@ -48,7 +48,8 @@ def read_progress_docs(spark: SparkSession, root: str) -> DataFrame:
 def sources_with_layout(registries: DataFrame, *layouts: str) -> DataFrame:
     """Registry names of the given layouts.
 
-    Registries are a dimension table (one row per registry), so callers may
-    broadcast this result: it grows with the number of registries, not pages.
+    Registries are a dimension table (one row per registry): it grows with
+    the number of registries, not pages, so the planner's size threshold
+    normally broadcasts it.
     """
     return registries.where(F.col("layout").isin(*layouts)).select("source").distinct()
