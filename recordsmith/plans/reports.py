@@ -20,6 +20,10 @@ from recordsmith.schemas import PAGE_KEY
 from recordsmith.sources import tables as t
 
 TRACKED = ["fullName", "licenseType", "licenseStatus", "city", "state", "profession"]
+# Card fields whose changes between runs are reported.
+PROFILE_TRACKED = ["fullName", "professionName", "expirationDate", "originalIssueDate",
+                   "currentDisciplineStatus", "previousDisciplinaryActions", "city", "state",
+                   "postalCode", "county"]
 ROW_KEY = PAGE_KEY + ["row_idx"]
 
 
@@ -28,26 +32,45 @@ def keyed_listing_records(captures: DataFrame, registries: DataFrame) -> DataFra
     return recs.where(F.col("licenseNumber").isNotNull())
 
 
-def record_changes(captures: DataFrame, registries: DataFrame) -> DataFrame:
-    """Per key and field, each pair of consecutive runs whose value differs (nulls equal)."""
-    recs = keyed_listing_records(captures, registries)
-    per_run = first_per_key(recs.select("source", "licenseNumber", "run_id", "search_key", "page_no",
-                                        "row_pos", *TRACKED),
-                            ["source", "licenseNumber", "run_id"], ["search_key", "page_no", "row_pos"])
-    w = Window.partitionBy("source", "licenseNumber").orderBy("run_id")
+def value_changes(recs: DataFrame, key: list, order: list, fields: list, run: str = "run_id") -> DataFrame:
+    """Per key and field, each pair of consecutive runs whose value differs (nulls equal).
+
+    A run's value is its first row by ``order``.  The first row per key and
+    run is a hash aggregate, so the window that pairs consecutive runs sees
+    at most one row per run of one key, however often the key was captured.
+    """
+    per_run = first_per_key(recs.select(*key, run, *order, *fields), key + [run], order)
+    w = Window.partitionBy(*key).orderBy(run)
     with_prev = per_run.select(
-        "source", "licenseNumber", F.lag("run_id").over(w).alias("from_run"),
-        F.col("run_id").alias("to_run"),
-        *[F.lag(f).over(w).alias(f"old_{f}") for f in TRACKED], *TRACKED)
+        *key, F.lag(run).over(w).alias("from_run"), F.col(run).alias("to_run"),
+        *[F.lag(f).over(w).alias(f"old_{f}") for f in fields], *fields)
     changes = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"old_{f}").alias("old_value"),
-                                 F.col(f).alias("new_value")) for f in TRACKED])
+                                 F.col(f).alias("new_value")) for f in fields])
     exploded = (with_prev.where(F.col("from_run").isNotNull())
-                .select("source", "licenseNumber", "from_run", "to_run", F.explode(changes).alias("c")))
+                .select(*key, "from_run", "to_run", F.explode(changes).alias("c")))
     return (exploded.where(~F.col("c.old_value").eqNullSafe(F.col("c.new_value")))
-            .select("source", "licenseNumber", F.col("c.field").alias("field"), "from_run", "to_run",
+            .select(*key, F.col("c.field").alias("field"), "from_run", "to_run",
                     F.col("c.old_value").alias("old_value"), F.col("c.new_value").alias("new_value")))
 
 
+def record_changes(captures: DataFrame, registries: DataFrame) -> DataFrame:
+    """Listing keys whose values changed between consecutive runs that list them."""
+    recs = keyed_listing_records(captures, registries)
+    return value_changes(recs, ["source", "licenseNumber"], ["search_key", "page_no", "row_pos"], TRACKED)
+
+
+def profile_changes(captures: DataFrame) -> DataFrame:
+    """Card values (status, discipline, expiration, place) that changed between runs.
+
+    Over detail captures with a licensee card and a license number; a run's
+    value is its first card in arrival order (search, page, row).
+    """
+    recs = (profiles.profile_records(captures)
+            .where(F.col("has_card") & (F.col("licenseNumber") != "")))
+    return value_changes(recs, ["source", "licenseNumber"], ["search_key", "page_no", "row_idx"],
+                         PROFILE_TRACKED)
+
+
 def vanished_licensees(captures: DataFrame, registries: DataFrame) -> DataFrame:
     """Keys listed in a run of a grid source but absent from its next run, when that
     next run read the key's search with at least one ok page."""
@@ -198,6 +221,10 @@ def record_changes_job(spark: SparkSession, root: str) -> DataFrame:
     return record_changes(*_cr(spark, root))
 
 
+def profile_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    return profile_changes(t.read_captures(spark, root))
+
+
 def vanished_licensees_job(spark: SparkSession, root: str) -> DataFrame:
     return vanished_licensees(*_cr(spark, root))
 
