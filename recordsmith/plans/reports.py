@@ -192,7 +192,7 @@ def filter_professions(new_records: DataFrame, registries: DataFrame) -> DataFra
     """New listing records whose profession is one the registry is searched for (exact match)."""
     wanted = registries.select(F.col("source").alias("sourceUrl"),
                                F.explode("professions").alias("profession")).distinct()
-    return new_records.join(wanted, ["sourceUrl", "profession"], "left_semi")
+    return new_records.join(wanted, ["sourceUrl", "profession"], "left_semi").select(*new_records.columns)
 
 
 def prefix_search(new_records: DataFrame, registries: DataFrame) -> DataFrame:
