@@ -146,6 +146,74 @@ FROM d
 """
 
 
+def _camel_case_sql(expr: str) -> str:
+    """``expr`` with each ``_`` before a lower-case letter removed and the letter
+    upper-cased: one replacement per letter, since an upper-case result never
+    forms a new ``_x`` pair."""
+    for ch in "abcdefghijklmnopqrstuvwxyz":
+        expr = f"replace({expr}, '_{ch}', '{ch.upper()}')"
+    return expr
+
+
+CAMEL_CASE_FIELD_NAMES_SQL = "WITH" + _HISTORY_LINE_FLAGS + """,
+names AS (SELECT DISTINCT unnest(json_keys(line)) AS name FROM lines WHERE is_record),
+camel AS (SELECT name, """ + _camel_case_sql("name") + """ AS camel FROM names)
+SELECT name, camel, count(*) OVER (PARTITION BY camel) > 1 AS collides FROM camel
+"""
+
+UNIFY_HISTORY_SQL = "WITH" + _HISTORY_RECORDS + """,
+gen AS (
+  SELECT r.*, json_keys(l.line) AS keys
+  FROM recs r JOIN lines l USING (file_path, line_no)
+)
+SELECT file_path, line_no,
+       CASE WHEN list_contains(keys, 'licenseType') AND list_contains(keys, 'postalCode') THEN 'H17'
+            WHEN list_contains(keys, 'postalCode') THEN 'H15'
+            WHEN list_contains(keys, 'professionName') THEN 'PROFILE'
+            WHEN list_contains(keys, 'profileUrl') THEN 'LISTING'
+            ELSE 'OTHER' END AS generation,
+       coalesce(nullif(fullName, ''), nullif(licenseeName, ''), '') AS fullName,
+       coalesce(licenseNumber, '') AS licenseNumber,
+       coalesce(nullif(professionName, ''), nullif(profession, ''), '') AS professionName,
+       coalesce(expirationDate, '') AS expirationDate,
+       coalesce(originalIssueDate, '') AS originalIssueDate,
+       coalesce(currentDisciplineStatus, '') AS currentDisciplineStatus,
+       coalesce(previousDisciplinaryActions, '') AS previousDisciplinaryActions,
+       CASE WHEN coalesce(profileLocation, '') <> '' THEN profileLocation
+            WHEN coalesce(city, '') <> '' OR coalesce(state, '') <> ''
+              THEN coalesce(city, '') || ', ' || coalesce(state, '')
+            ELSE '' END AS profileLocation,
+       coalesce(city, '') AS city, coalesce(state, '') AS state,
+       coalesce(postalCode, '') AS postalCode, coalesce(county, '') AS county,
+       coalesce(nullif(sourceUrl, ''), source) AS sourceUrl,
+       coalesce(currentPageUrl, '') AS currentPageUrl, coalesce(scrapedAt, '') AS scrapedAt
+FROM gen
+"""
+
+# RE2 (DuckDB's regex engine) runs in linear time, so the quoted field can be
+# written in its plain form here.
+READ_APPENDED_CSV_SQL = r"""
+WITH h AS (
+  SELECT file_path, arg_min(line, line_no) AS header, min(line_no) AS header_no
+  FROM export_lines GROUP BY file_path
+), l AS (
+  SELECT e.file_path, e.line_no, e.line, string_split(h.header, ',') AS names,
+         regexp_full_match(e.line, '(?:"(?:[^"]|"")*"|[^,"]*)(?:,(?:"(?:[^"]|"")*"|[^,"]*))*') AS tokenizes,
+         regexp_extract_all(e.line, '(?:^|,)("(?:[^"]|"")*"|[^,"]*)', 1) AS raw
+  FROM export_lines e JOIN h USING (file_path)
+  WHERE e.line_no <> h.header_no AND e.line <> h.header
+), v AS (
+  SELECT *, tokenizes AND len(raw) = len(names) AS good FROM l
+)
+SELECT file_path, line_no, NOT good AS is_reject,
+       CASE WHEN good THEN map_from_entries(list_transform(list_zip(names, raw), lambda p: {
+         'k': p[1],
+         'v': CASE WHEN starts_with(p[2], '"') THEN replace(p[2][2:-2], '""', '"')
+                   WHEN p[2] = '' THEN NULL ELSE p[2] END})) END AS "values"
+FROM v
+"""
+
+
 # -- entry points over a folder of tables ------------------------------------
 
 def import_history_job(spark: SparkSession, root: str) -> DataFrame:

@@ -26,6 +26,9 @@ CASES = {
     "history_stats": (history.history_stats_job, history.HISTORY_STATS_SQL),
     "compact_history": (history.compact_history_job, history.COMPACT_HISTORY_SQL),
     "read_progress": (history.read_progress_job, history.READ_PROGRESS_SQL),
+    "camel_case_field_names": (history.camel_case_field_names_job, history.CAMEL_CASE_FIELD_NAMES_SQL),
+    "unify_history": (history.unify_history_job, history.UNIFY_HISTORY_SQL),
+    "read_appended_csv": (history.read_appended_csv_job, history.READ_APPENDED_CSV_SQL),
 }
 
 
