@@ -155,14 +155,22 @@ def typed_profiles(captures: DataFrame) -> DataFrame:
         F.col("captured_at"), status.alias("currentDisciplineStatus"))
 
 
-def _first_typed(captures: DataFrame) -> DataFrame:
+def _first_typed(captures: DataFrame, dated: bool = False) -> DataFrame:
+    """First typed profile per key in arrival order; with ``dated``, among rows
+    that have an expiration date."""
     typed = typed_profiles(captures).where(F.col("licenseNumber") != "")
+    if dated:
+        typed = typed.where(F.col("expiration_date").isNotNull())
     return first_per_key(typed, ["source", "licenseNumber"], ["run_id", "search_key", "page_no", "row_idx"])
 
 
 def expiring_licenses(captures: DataFrame, days: int = 60) -> DataFrame:
-    """Profiles whose license expires within ``days`` after the capture's UTC date."""
-    first = _first_typed(captures.where(F.col("kind") == "detail")).where(F.col("expiration_date").isNotNull())
+    """Profiles whose license expires within ``days`` after the capture's UTC date.
+
+    The first dated profile per key counts, so a later capture with a date
+    stands in for an earlier one whose date was missing or unreadable.
+    """
+    first = _first_typed(captures.where(F.col("kind") == "detail"), dated=True)
     left = F.datediff(F.col("expiration_date"), utc_date(F.col("captured_at")))
     return (first.withColumn("days_left", left).where((F.col("days_left") >= 0) & (F.col("days_left") <= days))
             .select("source", "licenseNumber", "expiration_date", F.col("days_left").cast("int")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 
+from conftest import capture, captures_df, card_page
 from recordsmith.plans import reports
 
 FIELDS = ["status", "city"]
@@ -49,3 +50,16 @@ def test_value_changes_matches_brute_force(spark):
     assert ("s", "001", "city", 1, 2, "Oak", None) in got
     assert ("s", "001", "status", 2, 4, "Active", "Revoked") in got
     assert not any(g[1] == "002" for g in got)
+
+
+def test_expiring_licenses_first_dated_profile(spark):
+    def detail(run_id, number, expires):
+        html = card_page(number).replace("3/4/2030", expires)
+        return capture(source="c.example", run_id=run_id, page_no=1, kind="detail", row_idx=int(number),
+                       html=html, seconds=run_id)
+    rows = [detail(1, "000001", ""), detail(2, "000001", "4/15/2026"),       # first dated: run 2
+            detail(1, "000002", "12/31/2027"), detail(2, "000002", "3/10/2026"),  # first dated is far off
+            detail(1, "000003", "2/30/2026"), detail(3, "000003", "3/1/2026")]   # not a real date, then today
+    got = {tuple(r) for r in reports.expiring_licenses(captures_df(spark, rows)).select(
+        "licenseNumber", "days_left").collect()}
+    assert got == {("000001", 45), ("000003", 0)}
