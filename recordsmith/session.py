@@ -20,12 +20,15 @@ _SHIPPED_KEY = "recordsmith.shipped"
 
 # Settings the jobs are tuned for: adaptive execution re-plans joins and
 # coalesces shuffle partitions at run time, and splits skewed join partitions
-# (one registry may hold a large share of all captures).
+# (one registry may hold a large share of all captures).  Arrow batches sent
+# to the page parser are capped in bytes as well as rows, so a run of very
+# large pages cannot build one oversized batch in a Python worker.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(32 * 1024 * 1024),
 }
 
 
