@@ -73,11 +73,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Store ``df`` once as Parquet in the shared checkpoint folder and read it back.
 
-    This cuts lineage like a reliable checkpoint, but computes the plan only
-    once (an eager ``checkpoint()`` runs it a second time to write its files),
-    keeps the data columnar so later steps read only the columns they use, and
-    gives the planner the stored size for its join choices.  A retried job
-    writes to a new folder, so it never reads a half-written one.
+    This cuts lineage like a reliable checkpoint, and the stored step is
+    compressed and columnar: later steps read only the columns they use, the
+    planner sees the stored size for its join choices, and the files stay
+    readable by any Parquet tool when a run has to be inspected or resumed.
+    A retried job writes to a new folder, so it never reads a half-written one.
+    Small, hot-looped steps (such as BFS frontiers) keep ``checkpoint()``,
+    whose fixed cost per step is lower.
     """
     spark = df.sparkSession
     app = spark.sparkContext.applicationId
