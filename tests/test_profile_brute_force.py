@@ -67,7 +67,34 @@ def _value(pairs, label):
     return ""
 
 
-def brute_force_ingest(root):
+_PROGRESS_FILE = re.compile(r"^progress/(.+?)(?:-([0-9]{2}))?\.json$")
+
+
+def _progress(root):
+    """Per source: list of (run suffix or None, file_path, lastPage, keys) of current documents."""
+    out = {}
+    for r in _rows(root, "progress_docs", ["file_path", "source", "doc"]):
+        m = _PROGRESS_FILE.match(r["file_path"])
+        if m is None or m.group(1) != r["source"]:
+            continue
+        obj = _strict_json(r["doc"]) or {}
+        last = obj.get("lastPage")
+        last = last if isinstance(last, int) and not isinstance(last, bool) else 0
+        keys = obj.get("seenLicenses")
+        keys = [k for k in keys if isinstance(k, str)] if isinstance(keys, list) else []
+        suffix = int(m.group(2)) if m.group(2) else None
+        out.setdefault(r["source"], []).append((suffix, r["file_path"], last, keys))
+    return out
+
+
+def _last_page(progress, source, run_id):
+    docs = [d for d in progress.get(source, []) if d[0] is None or d[0] == run_id % 100]
+    if not docs:
+        return 0
+    return max(docs, key=lambda d: (d[0] is not None, d[1]))[2]
+
+
+def brute_force_ingest(root, with_progress=False):
     card_sources = {r["source"] for r in _rows(root, "registries", ["source", "layout"]) if r["layout"] == "cards"}
     listing, detail = {}, {}
     for r in _rows(root, "captures", ["source", "run_id", "search_key", "page_no", "kind", "row_idx",
@@ -83,10 +110,16 @@ def brute_force_ingest(root):
     for page, r in listing.items():
         searches.setdefault(page[:3], []).append((page[3], page_features(r["html"]) or {}))
     seen = _history_keys(root)
+    progress = _progress(root) if with_progress else {}
+    for source, docs in progress.items():
+        seen |= {(source, k) for d in docs for k in d[3] if k != ""}
     best = {}
     for (source, run_id, search_key), pages in searches.items():
         streak, stopped = 0, False
+        done = _last_page(progress, source, run_id)
         for page_no, f in sorted(pages, key=lambda p: p[0]):
+            if page_no <= done:
+                continue
             if stopped:
                 break
             action = f.get("action")
@@ -120,3 +153,12 @@ def test_ingest_profiles_matches_brute_force(spark, data_dir):
     want = brute_force_ingest(root)
     assert len(got) == len(want)
     assert got == want
+
+
+def test_restart_profiles_matches_brute_force(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    got = sorted((tuple(r) for r in profiles.restart_profiles_job(spark, root).select(*PROFILE).collect()),
+                 key=repr)
+    want = brute_force_ingest(root, with_progress=True)
+    assert len(got) == len(want)
+    assert got == want
