@@ -8,6 +8,7 @@ row per key are recomputed here row by row, without Spark.
 
 from __future__ import annotations
 
+import collections
 import datetime as dt
 import json
 import os
@@ -162,3 +163,91 @@ def test_restart_profiles_matches_brute_force(spark, data_dir):
     want = brute_force_ingest(root, with_progress=True)
     assert len(got) == len(want)
     assert got == want
+
+
+def brute_force_pages(root):
+    """Per page read: status, table rows, label counts, rejects; in search and page order."""
+    card_sources = {r["source"] for r in _rows(root, "registries", ["source", "layout"]) if r["layout"] == "cards"}
+    listing, detail = {}, {}
+    for r in _rows(root, "captures", ["source", "run_id", "search_key", "page_no", "kind", "row_idx", "html"]):
+        if r["source"] in card_sources:
+            page = (r["source"], r["run_id"], r["search_key"], r["page_no"])
+            (listing.__setitem__(page, r) if r["kind"] == "listing"
+             else detail.__setitem__(page + (r["row_idx"],), r))
+    seen = _history_keys(root)
+    accepted = set()
+    pages, streaks = [], {}
+    for page in sorted(listing, key=lambda p: (p[0], p[1], p[2], p[3])):
+        search = page[:3]
+        if streaks.get(search, (0, False))[1]:
+            continue
+        f = page_features(listing[page]["html"]) or {}
+        action, grid = f.get("action"), f.get("grid")
+        count = (action["tbody_tr_count"] if action else 0) + max((grid["tr_count"] if grid else 0) - 1, 0)
+        status = "ok" if count > 0 else ("empty" if f.get("no_results") else "failed")
+        streak = 0 if status != "failed" else streaks.get(search, (0, False))[0] + 1
+        streaks[search] = (streak, streak >= LIMIT)
+        labels, rejects = collections.Counter(), 0
+        for row in (action or {}).get("rows", []):
+            d = detail.get(page + (row["row_idx"],))
+            df = page_features(d["html"]) if d is not None else None
+            if not df or df["card_count"] == 0:
+                rejects += 1
+                continue
+            pairs = df["card"]["pairs"] if df["card"] is not None else None
+            number = _value(pairs, "License Number") if pairs is not None else ""
+            if number == "":
+                labels["missing_key"] += 1
+            elif (page[0], number) in seen or (page[0], number) in accepted:
+                labels["duplicate"] += 1
+            else:
+                labels["new"] += 1
+                accepted.add((page[0], number))
+        pages.append((*page, status, count, sum(labels.values()), labels["new"], labels["duplicate"],
+                      labels["missing_key"], rejects, streak))
+    return pages, seen
+
+
+def test_page_statistics_match_brute_force(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    pages, seen = brute_force_pages(root)
+    stat_cols = ["source", "run_id", "search_key", "page_no", "status", "table_rows", "extracted", "new",
+                 "duplicate", "missing_key", "rejects"]
+    got = {tuple(r) for r in profiles.page_stats_job(spark, root).select(*stat_cols).collect()}
+    assert got == {p[:11] for p in pages}
+
+    hist = collections.Counter(src for src, _ in seen)
+    running, progress, summary, accepted_by_source = set(), set(), {}, collections.Counter()
+    state = {}
+    for p in pages:
+        search = p[:3]
+        total, last = state.get(search, (0, 0))
+        total += p[7]
+        last = max(last, p[3]) if p[4] in ("ok", "empty") else last
+        state[search] = (total, last)
+        accepted_by_source[p[0]] += p[7]
+        running.add((*p[:4], total, last))
+        progress.add((*p[:4], p[4], last, total, hist[p[0]] + accepted_by_source[p[0]]))
+        s = summary.setdefault(search, {"new": 0, "good": 0, "limit": False, "last": None})
+        s["new"] += p[7]
+        s["good"] = last
+        s["limit"] = s["limit"] or p[11] >= LIMIT
+        s["last"] = p[3]
+    got = {tuple(r) for r in profiles.running_progress_job(spark, root).select(
+        "source", "run_id", "search_key", "page_no", "totalRecords", "lastPage").collect()}
+    assert got == running
+    got = {tuple(r) for r in profiles.write_progress_job(spark, root).select(
+        "source", "run_id", "search_key", "page_no", "status", "lastPage", "totalRecords", "seen_keys").collect()}
+    assert got == progress
+
+    per_run = collections.defaultdict(int)
+    for (src, run_id, _), s in summary.items():
+        per_run[(src, run_id)] += s["new"]
+    got = {(r.source, r.run_id, r.search_key): (r.records_added, r.known_keys, r.last_good_page, r.stop_reason)
+           for r in profiles.run_summary_job(spark, root).collect()}
+    for search, s in summary.items():
+        known = hist[search[0]] + sum(n for (src, run), n in per_run.items() if src == search[0] and run <= search[1])
+        assert got[search][:3] == (s["new"], known, s["good"]), search
+        if s["limit"]:
+            assert got[search][3] == "failure_limit", search
+    assert set(got) == set(summary)
