@@ -88,3 +88,24 @@ def test_ingest_listings_matches_brute_force(spark, data_dir):
     want = brute_force_ingest(root)
     assert len(got) == len(want)
     assert got == want
+
+
+def _csv(values):
+    """Listing dialect: a null is bare, any other value quoted with inner quotes doubled."""
+    return ",".join("" if v is None else '"' + v.replace('"', '""') + '"' for v in values)
+
+
+def test_listing_exports_render_brute_force_records(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    records = {(r[8], r[2]): dict(zip(LISTING, r)) for r in brute_force_ingest(root)}
+    csv_order = ["fullName", "licenseNumber", "profession", "licenseType", "licenseStatus", "city", "state",
+                 "profileUrl", "sourceUrl", "currentPageUrl", "scrapedAt"]
+    jl = {(r.sourceUrl, r.licenseNumber): r.line for r in listings.export_listing_jsonl_job(spark, root).collect()}
+    cs = {(r.sourceUrl, r.licenseNumber): r.line for r in listings.export_listing_csv_job(spark, root).collect()}
+    assert set(jl) == set(records) == set(cs)
+    for key, rec in records.items():
+        obj = json.loads(jl[key])
+        assert list(obj) == LISTING and obj == rec
+        compact = [json.dumps(rec, ensure_ascii=a, separators=(",", ":")) for a in (False, True)]
+        assert jl[key] in compact
+        assert cs[key] == _csv([rec[f] for f in csv_order])

@@ -251,3 +251,16 @@ def test_page_statistics_match_brute_force(spark, data_dir):
         if s["limit"]:
             assert got[search][3] == "failure_limit", search
     assert set(got) == set(summary)
+
+
+def test_profile_exports_render_brute_force_records(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    records = {(r[12], r[1]): dict(zip(PROFILE, r)) for r in brute_force_ingest(root)}
+    jl = {(r.sourceUrl, r.licenseNumber): r.line for r in profiles.export_profile_jsonl_job(spark, root).collect()}
+    cs = {(r.sourceUrl, r.licenseNumber): r.line for r in profiles.export_profile_csv_job(spark, root).collect()}
+    assert set(jl) == set(records) == set(cs)
+    for key, rec in records.items():
+        obj = json.loads(jl[key])
+        assert list(obj) == PROFILE and obj == rec
+        assert jl[key] in [json.dumps(rec, ensure_ascii=a, separators=(",", ":")) for a in (False, True)]
+        assert cs[key] == ",".join('"' + rec[f].replace('"', '""') + '"' for f in PROFILE)
