@@ -20,7 +20,8 @@ from recordsmith.sources import tables as t
 def unify_history(history_lines: DataFrame) -> DataFrame:
     """One PROFILE-shaped row per parsed history line, with its schema generation."""
     recs = hist.import_history(history_lines, with_keys=True)
-    has = lambda k: F.array_contains(F.col("keys"), k)
+    def has(key):
+        return F.array_contains(F.col("keys"), key)
     city, state = null_to_blank(F.col("city")), null_to_blank(F.col("state"))
     location = (F.when(F.coalesce(F.col("profileLocation"), F.lit("")) != "", F.col("profileLocation"))
                 .when((city != "") | (state != ""), F.concat(city, F.lit(", "), state))

@@ -8,8 +8,8 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from recordsmith.schemas import CAPTURES  # noqa: E402
-from recordsmith.session import build_session  # noqa: E402
+from recordsmith.schemas import CAPTURES
+from recordsmith.session import build_session
 
 
 @pytest.fixture(scope="session")
