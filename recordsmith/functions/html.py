@@ -72,6 +72,9 @@ class Element:
         return None
 
     def raw_text(self) -> str:
+        children = self.children
+        if len(children) == 1 and type(children[0]) is str:
+            return children[0]
         parts = []
         stack = [iter(self.children)]
         while stack:
@@ -108,6 +111,7 @@ class _TreeBuilder(HTMLParser):
         self.root = Element("#document", {}, None, self.doc)
         self.root.idx = -1
         self.stack = [self.root]
+        self.open_p = 0  # open <p> elements, so most tags skip the paragraph-closing scan
 
     # -- stack helpers -------------------------------------------------
     def _index_in_scope(self, tags, boundary):
@@ -123,10 +127,15 @@ class _TreeBuilder(HTMLParser):
         n = len(self.doc)
         for el in self.stack[index:]:
             el.end = n
+            if el.tag == "p":
+                self.open_p -= 1
         del self.stack[index:]
 
     def _pop(self):
-        self.stack.pop().end = len(self.doc)
+        el = self.stack.pop()
+        el.end = len(self.doc)
+        if el.tag == "p":
+            self.open_p -= 1
 
     def _push(self, tag, attrs):
         parent = self.stack[-1]
@@ -138,6 +147,8 @@ class _TreeBuilder(HTMLParser):
             el.end = el.idx + 1
         else:
             self.stack.append(el)
+            if tag == "p":
+                self.open_p += 1
         return el
 
     # -- tokenizer callbacks -------------------------------------------
@@ -147,9 +158,13 @@ class _TreeBuilder(HTMLParser):
             if k not in attr_map:
                 attr_map[k] = "" if v is None else v
         if tag in CELL_TAGS:
-            i = self._index_in_scope(CELL_TAGS, ("table", "tr"))
-            if i > 0:
-                self._pop_to(i)
+            top = self.stack[-1].tag
+            if top in CELL_TAGS:
+                self._pop()
+            elif top != "tr":
+                i = self._index_in_scope(CELL_TAGS, ("table", "tr"))
+                if i > 0:
+                    self._pop_to(i)
             cur = self.stack[-1].tag
             if cur == "table":
                 self._push("tbody", {})
@@ -183,7 +198,7 @@ class _TreeBuilder(HTMLParser):
         elif tag == "option":
             if self.stack[-1].tag == "option":
                 self._pop()
-        if tag in P_CLOSERS:
+        if self.open_p and tag in P_CLOSERS:
             i = self._index_in_scope(("p",), ("button", "td", "th", "table"))
             if i > 0:
                 self._pop_to(i)
@@ -226,35 +241,43 @@ def _feed(builder: "_TreeBuilder", html: str) -> None:
     """Tokenize ``html`` and drive ``builder``'s callbacks in document order."""
     pos, n = 0, len(html)
     find = _TOKEN.search
+    start_tag, end_tag, data = builder.handle_starttag, builder.handle_endtag, builder.handle_data
     while pos < n:
         m = find(html, pos)
         if m is None:
-            builder.handle_data(unescape(html[pos:]))
+            text = html[pos:]
+            data(unescape(text) if "&" in text else text)
             break
-        if m.start() > pos:
-            builder.handle_data(unescape(html[pos:m.start()]))
+        begin = m.start()
+        if begin > pos:
+            text = html[pos:begin]
+            data(unescape(text) if "&" in text else text)
         pos = m.end()
-        end_tag, start_tag = m.group(1), m.group(2)
-        if end_tag is not None:
-            builder.handle_endtag(end_tag.lower())
-        elif start_tag is not None:
-            tag = start_tag.lower()
+        kind = m.lastindex
+        if kind == 1:
+            end_tag(m.group(1).lower())
+        elif kind is not None:
+            tag = m.group(2).lower()
             raw = m.group(3)
             attrs = []
-            for a in _ATTR.finditer(raw):
-                value = next((g for g in a.groups()[1:] if g is not None), None)
-                attrs.append((a.group(1).lower(), None if value is None else unescape(value)))
-            if raw.rstrip().endswith("/"):
-                builder.handle_startendtag(tag, attrs)
+            if raw and not raw.isspace():
+                for a in _ATTR.finditer(raw):
+                    name, dq, sq, bare = a.groups()
+                    value = dq if dq is not None else sq if sq is not None else bare
+                    attrs.append((name.lower(), None if value is None else
+                                  (unescape(value) if "&" in value else value)))
+                if raw.rstrip().endswith("/"):
+                    builder.handle_startendtag(tag, attrs)
+                else:
+                    start_tag(tag, attrs)
             else:
-                builder.handle_starttag(tag, attrs)
+                start_tag(tag, attrs)
             if tag in _RAW_TEXT:
                 close = re.compile(rf"</{tag}\s*>", re.I).search(html, pos)
                 stop = n if close is None else close.start()
-                text = html[pos:stop]
-                builder.handle_data(text)
+                data(html[pos:stop])
                 if close is not None:
-                    builder.handle_endtag(tag)
+                    end_tag(tag)
                     pos = close.end()
                 else:
                     pos = n
