@@ -190,8 +190,11 @@ def key_conflicts(captures: DataFrame, registries: DataFrame) -> DataFrame:
     a = keyed_listing_records(captures, registries).select("source", "licenseNumber", "fullName")
     b = (profiles.profile_records(captures).where(F.col("licenseNumber") != "")
          .select("source", "licenseNumber", "fullName"))
+    # A listing row without a name anchor has a null name and takes no part; a
+    # card without a name value shows the number with an empty name, which is
+    # reported next to the names other captures show.
     names = (a.unionByName(b).select("source", "licenseNumber", collapse_ws(F.col("fullName")).alias("name"))
-             .where(F.col("name").isNotNull() & (F.col("name") != "")).distinct())
+             .where(F.col("name").isNotNull()).distinct())
     grouped = names.groupBy("source", "licenseNumber").agg(F.array_sort(F.collect_list("name")).alias("names"))
     return grouped.where(F.size("names") >= 2)
 
