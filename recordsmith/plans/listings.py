@@ -102,16 +102,14 @@ def merge_new_into_history(registries: DataFrame, history_lines: DataFrame,
                            new_records: DataFrame) -> DataFrame:
     """Stored history of grid registries plus the new records (insert only).
 
-    Old rows keep their stored values even when a capture shows changed
-    values; only keys absent from history are added.  Merging the result
+    Old rows keep their stored values (absent fields null) even when a
+    capture shows changed values; only keys absent from history are added.  Merging the result
     again adds nothing, because every new key is then in history.
     """
     grid_sources = t.sources_with_layout(registries, "grid")
     old = (hist.import_history(history_lines)
            .join(grid_sources, "source", "left_semi")
-           .select(F.lit("history").alias("origin"),
-                   F.coalesce(F.nullif(F.col("sourceUrl"), F.lit("")), F.col("source")).alias("sourceUrl"),
-                   *[c for c in HISTORY_VIEW if c != "sourceUrl"]))
+           .select(F.lit("history").alias("origin"), *HISTORY_VIEW))
     new = new_records.select(F.lit("new").alias("origin"), *HISTORY_VIEW)
     return old.unionByName(new)
 
