@@ -42,6 +42,7 @@ def _expected(root):
             detail[k + (r["row_idx"],)] = r
     out = {n: set() for n in ["table_rows", "listing_records", "compact_records", "action_rows",
                               "profile_records", "card_label_pairs", "name_search", "typed_profiles"]}
+    typed = []
     for k, r in listing.items():
         f = page_features(r["html"]) or {}
         out["action_rows"] |= {k + (a["row_idx"], a["name"], a["number"]) for a in (f.get("action") or {}).get("rows", [])}
@@ -78,9 +79,24 @@ def _expected(root):
         if "aa" in v["fullName"].lower():
             out["name_search"].add(k + (v["fullName"], v["licenseNumber"]))
         actions, status = v["previousDisciplinaryActions"].strip().lower(), v["currentDisciplineStatus"]
-        out["typed_profiles"].add(k + (v["licenseNumber"], _date(v["expirationDate"]), _date(v["originalIssueDate"]),
-                                       True if actions == "yes" else False if actions == "no" else None,
-                                       False if status == "None" else True if status != "" else None))
+        row = (v["licenseNumber"], _date(v["expirationDate"]), _date(v["originalIssueDate"]),
+               True if actions == "yes" else False if actions == "no" else None,
+               False if status == "None" else True if status != "" else None)
+        out["typed_profiles"].add(k + row)
+        if v["licenseNumber"] != "":
+            typed.append((k, row, status, r["captured_at"]))
+    first, first_dated = {}, {}
+    for k, row, status, at in sorted(typed, key=lambda t: t[0]):
+        first.setdefault((k[0], row[0]), (row, status))
+        if row[1] is not None:
+            first_dated.setdefault((k[0], row[0]), (row, at))
+    out["discipline_report"] = {key + (row[4], row[3], len(status)) for key, (row, status) in first.items()
+                                if row[4] or row[3]}
+    out["expiring_licenses"] = set()
+    for key, (row, at) in first_dated.items():
+        days = (row[1] - at.astimezone(dt.timezone.utc).date()).days
+        if 0 <= days <= 60:
+            out["expiring_licenses"].add(key + (row[1], days))
     return out
 
 
@@ -100,6 +116,10 @@ def test_extraction_views_match_plain_python(spark, data_dir):
         "name_search": (reports.name_search_job, KEY + ["row_idx", "fullName", "licenseNumber"]),
         "typed_profiles": (reports.typed_profiles_job, KEY + [
             "row_idx", "licenseNumber", "expiration_date", "original_issue_date", "prior_actions", "disciplined"]),
+        "discipline_report": (reports.discipline_report_job, [
+            "source", "licenseNumber", "disciplined", "prior_actions", "status_length"]),
+        "expiring_licenses": (reports.expiring_licenses_job, [
+            "source", "licenseNumber", "expiration_date", "days_left"]),
     }
 
     def norm(v):
