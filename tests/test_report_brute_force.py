@@ -11,9 +11,11 @@ import itertools
 import os
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from recordsmith.functions.html import page_features
-from recordsmith.plans import reports
+from recordsmith.plans import listings, profiles, reports
+from recordsmith.sources import tables as t
 
 TRACKED = ["fullName", "licenseType", "licenseStatus", "city", "state", "profession"]
 
@@ -94,3 +96,20 @@ def test_listing_reports_match_brute_force(spark, data_dir):
                     vanished.add((src, number, a, b))
     got = {tuple(r) for r in reports.vanished_licensees_job(spark, root).collect()}
     assert got == vanished
+
+
+def test_approx_distinct_licensees_within_promised_error(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    cap, reg = t.read_captures(spark, root), t.read_registries(spark, root)
+    numbers = (listings.listing_records(cap, reg).select("source", "run_id", "licenseNumber")
+               .unionByName(profiles.profile_records(cap).where("has_card").select("source", "run_id", "licenseNumber"))
+               .where(F.col("licenseNumber").isNotNull() & (F.col("licenseNumber") != "")))
+    exact = {(r.source, r.run_id): r.n for r in numbers.groupBy("source", "run_id")
+             .agg(F.count_distinct("licenseNumber").alias("n")).collect()}
+    approx = {(r.source, r.run_id): r.licensees for r in reports.approx_distinct_licensees_job(spark, root).collect()}
+    assert set(approx) == set(exact)
+    for key, n in exact.items():
+        if n < 100:
+            assert approx[key] == n, key
+        else:
+            assert abs(approx[key] - n) <= 0.05 * n, key
