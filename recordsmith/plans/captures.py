@@ -17,6 +17,7 @@ from recordsmith.operators import paging as pg
 from recordsmith.operators.scan import Running, prefix_scan
 from recordsmith.plans import listings, profiles
 from recordsmith.schemas import PAGE_KEY
+from recordsmith.session import materialize
 from recordsmith.sources import tables as t
 
 META = ["source", "run_id", "search_key", "page_no", "kind", "row_idx", "url", "captured_at", "arrived_at"]
@@ -83,8 +84,10 @@ def late_captures(captures: DataFrame, delay_seconds: int = 3600) -> DataFrame:
     run stays parallel.
     """
     ident = ["run_id", "search_key", "page_no", "kind", "_row", "captured_at", "arrived_at"]
-    dist = (distinct_captures(captures).select(*META)
-            .withColumn("_row", F.coalesce(F.col("row_idx"), F.lit(-1))))
+    # The distinct captures feed four branches; storing them once (metadata only)
+    # keeps the page bodies from being scanned and hashed once per branch.
+    dist = materialize(distinct_captures(captures).select(*META)
+                       .withColumn("_row", F.coalesce(F.col("row_idx"), F.lit(-1))), "distinct_captures")
     delay_us = delay_seconds * 1_000_000
     late = dist.where((F.unix_micros("arrived_at") - F.unix_micros("captured_at")) > delay_us)
     runs = dist.select("source", F.col("run_id").alias("later_run")).distinct()
