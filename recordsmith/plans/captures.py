@@ -122,8 +122,9 @@ def reachable_pages(captures: DataFrame) -> DataFrame:
 
 
 def capture_coverage(captures: DataFrame) -> DataFrame:
-    return pg.coverage(listing_page_keys(captures), listings.pager_links(captures),
-                       profiles.page_status(captures))
+    """Offered versus captured pages per search; listing pages are parsed once for links and status."""
+    pages = materialize(profiles.listing_pages(captures), "listing_pages")
+    return pg.coverage(listing_page_keys(captures), ex.pager_links(pages), ex.page_status(pages))
 
 
 # -- entry points over a folder of tables ------------------------------------

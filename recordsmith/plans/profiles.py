@@ -55,7 +55,8 @@ def page_status(captures: DataFrame) -> DataFrame:
 def failure_cutoff(captures: DataFrame, limit: int = 5) -> DataFrame:
     """Failure streak per listing page of searches that show action tables or
     no-results pages, with pages after the ``limit``-th failure in a row excluded."""
-    status = page_status(captures)
+    # Stored once: every branch of the streak windows reads it, and parsing must not rerun per branch.
+    status = materialize(page_status(captures), "page_status")
     searches = (status.where(F.col("has_action_table") | F.col("no_results"))
                 .select(*SEARCH_KEY).distinct())
     return pg.failure_streaks(status.join(searches, SEARCH_KEY, "left_semi"), limit)

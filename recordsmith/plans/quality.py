@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from recordsmith.operators import extract as ex
 from recordsmith.plans import listings, profiles
 from recordsmith.schemas import CAPTURE_KEY, PROFILE_LABEL_FIELDS
+from recordsmith.session import materialize
 from recordsmith.sources import tables as t
 
 # Cells per result-grid row for each grid layout.
@@ -102,8 +103,9 @@ def licensee_matching(captures: DataFrame, registries: DataFrame) -> DataFrame:
                     _norm(F.col("city")).alias("city_key"), _norm(F.col("profession")).alias("prof_key"))
             .where((F.col("name_key") != "") & F.col("city_key").isNotNull() & (F.col("city_key") != ""))
             .dropDuplicates(["source", "licenseNumber", "name_key", "city_key", "prof_key"]))
-    recs = recs.withColumn("person_id", F.substring(F.sha2(F.concat_ws(
-        "|", "name_key", "city_key", "prof_key"), 256), 1, 16))
+    # Stored once: the per-person counts and the final join both read it.
+    recs = materialize(recs.withColumn("person_id", F.substring(F.sha2(F.concat_ws(
+        "|", "name_key", "city_key", "prof_key"), 256), 1, 16)), "match_keys")
     spread = (recs.groupBy("person_id").agg(F.count_distinct("source").cast("long").alias("registries"))
               .where(F.col("registries") >= 2))
     return (recs.join(spread, "person_id")

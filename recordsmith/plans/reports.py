@@ -17,6 +17,7 @@ from recordsmith.operators import extract as ex
 from recordsmith.operators.dedup import first_per_key
 from recordsmith.plans import listings, profiles
 from recordsmith.schemas import PAGE_KEY
+from recordsmith.session import materialize
 from recordsmith.sources import tables as t
 
 TRACKED = ["fullName", "licenseType", "licenseStatus", "city", "state", "profession"]
@@ -74,10 +75,12 @@ def profile_changes(captures: DataFrame) -> DataFrame:
 def vanished_licensees(captures: DataFrame, registries: DataFrame) -> DataFrame:
     """Keys listed in a run of a grid source but absent from its next run, when that
     next run read the key's search with at least one ok page."""
-    recs = keyed_listing_records(captures, registries)
-    present = recs.select("source", "run_id", "search_key", "licenseNumber").distinct()
-    runs = recs.select("source", "run_id").distinct()
-    grid_pages = ex.page_status(profiles.listing_pages(captures, registries, "grid"))
+    # Grid pages are parsed once; records and page status both come from the stored parse.
+    pages = materialize(profiles.listing_pages(captures, registries, "grid"), "grid_pages")
+    recs = ex.listing_fields(ex.table_rows(pages)).where(F.col("licenseNumber").isNotNull())
+    present = materialize(recs.select("source", "run_id", "search_key", "licenseNumber").distinct(), "present")
+    runs = present.select("source", "run_id").distinct()
+    grid_pages = ex.page_status(pages)
     runs = runs.unionByName(grid_pages.select("source", "run_id")).distinct()
     nxt = runs.withColumn("next_run", F.lead("run_id").over(Window.partitionBy("source").orderBy("run_id")))
     ok_searches = grid_pages.where(F.col("status") == "ok").select(
