@@ -19,6 +19,7 @@ from recordsmith.operators.dedup import drop_seen, first_per_key, require_key
 from recordsmith.operators.records import with_provenance
 from recordsmith.operators.sinks import csv_line, jsonl_line, write_outputs
 from recordsmith.schemas import LISTING, LISTING_CSV, PAGE_KEY, SEARCH_KEY, COMPACT
+from recordsmith.session import materialize
 from recordsmith.sources import history as hist
 from recordsmith.sources import tables as t
 
@@ -51,9 +52,14 @@ def with_listing_provenance(df: DataFrame) -> DataFrame:
 
 
 def new_listing_records(captures: DataFrame, registries: DataFrame,
-                        history_lines: DataFrame) -> DataFrame:
-    """New listing records with their position columns (source, run_id, ... row_pos)."""
-    recs = require_key(listing_records(captures, registries), "licenseNumber")
+                        history_lines: DataFrame, records: DataFrame | None = None) -> DataFrame:
+    """New listing records with their position columns (source, run_id, ... row_pos).
+
+    ``records`` may pass already extracted listing records of the captures.
+    """
+    if records is None:
+        records = listing_records(captures, registries)
+    recs = require_key(records, "licenseNumber")
     firsts = first_per_key(recs, RECORD_KEY, ARRIVAL)
     new = drop_seen(firsts, hist.history_number_keys(history_lines), RECORD_KEY)
     return with_listing_provenance(new)
@@ -118,9 +124,10 @@ def search_stats(captures: DataFrame, registries: DataFrame, history_lines: Data
     """Per search of grid registries: pages read, keyed rows and new records."""
     listing = ex.restrict_to_layouts(captures.where(F.col("kind") == "listing"), registries, "grid")
     pages = listing.groupBy(*SEARCH_KEY).agg(F.count_distinct("page_no").alias("pages"))
-    rows = (require_key(listing_records(captures, registries), "licenseNumber")
+    records = materialize(listing_records(captures, registries), "listing_records")
+    rows = (require_key(records, "licenseNumber")
             .groupBy(*SEARCH_KEY).agg(F.count("*").alias("record_rows")))
-    new = (new_listing_records(captures, registries, history_lines)
+    new = (new_listing_records(captures, registries, history_lines, records)
            .groupBy(*SEARCH_KEY).agg(F.count("*").alias("new_records")))
     out = pages.join(rows, SEARCH_KEY, "left").join(new, SEARCH_KEY, "left")
     return out.select(*SEARCH_KEY, F.col("pages").cast("long"),

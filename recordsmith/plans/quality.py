@@ -30,7 +30,8 @@ def layout_drift(captures: DataFrame, registries: DataFrame) -> DataFrame:
     Single-cell rows (pager and section rows) are not counted as drift.
     """
     layouts = registries.select("source", "layout")
-    pages = ex.parsed_pages(captures).where(~F.col("html_null")).join(layouts, "source")
+    pages = materialize(ex.parsed_pages(captures).where(~F.col("html_null")).join(layouts, "source"),
+                        "drift_pages")
     base = [*CAPTURE_KEY, "layout"]
     is_grid = F.col("layout").isin(*GRID_CELLS)
     listing = F.col("kind") == "listing"
