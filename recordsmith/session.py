@@ -70,6 +70,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return path
 
 
+def new_step_path(spark: SparkSession, name: str) -> str:
+    """A new path, under the shared checkpoint folder, for one stored step of this application."""
+    app = spark.sparkContext.applicationId
+    return os.path.join(checkpoint_root(spark), "recordsmith-steps", app, f"{name}-{uuid.uuid4().hex}")
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Store ``df`` once as Parquet in the shared checkpoint folder and read it back.
 
@@ -81,11 +87,9 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     Small, hot-looped steps (such as BFS frontiers) keep ``checkpoint()``,
     whose fixed cost per step is lower.
     """
-    spark = df.sparkSession
-    app = spark.sparkContext.applicationId
-    path = os.path.join(checkpoint_root(spark), "recordsmith-steps", app, f"{name}-{uuid.uuid4().hex}")
+    path = new_step_path(df.sparkSession, name)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def ship_package(spark: SparkSession) -> None:
