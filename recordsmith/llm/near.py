@@ -36,7 +36,7 @@ from recordsmith.session import materialize
 PERCENT = 80
 # A shingle in so many sets is "common": common ones rank last, by hash alone.
 COMMON = 64
-_CHUNK = 2_000_000  # shingles gathered before a worker packs them
+_CHUNK = 500_000  # shingles gathered before a worker packs them
 _LOW_BITS = np.uint64((1 << 40) - 1)
 _MOST_BLOCKS = 1 << 16
 _EXTRA_ORDERS = (np.uint64(0x5851F42D4C957F2D), np.uint64(0x2545F4914F6CDD1D))
