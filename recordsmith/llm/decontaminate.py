@@ -2,8 +2,8 @@
 
 A document's windows of an item's size (in words) are compared with the item:
 
-1. Only windows that share a shingle with some item can be similar to one; the
-   others are left out, which loses nothing.
+1. Only windows that hold enough weight in benchmark shingles can be similar to
+   an item; the others are left out, which loses nothing.
 2. Each remaining window gets a SimHash fingerprint of its weighted shingles.
    Item fingerprints are indexed in eight blocks of eight bits.  Two
    fingerprints that differ in at most 23 bits differ in at most two bits of
@@ -61,7 +61,8 @@ class Benchmark:
             for item, blocks in enumerate(prints.view(np.uint8).reshape(-1, 8)):
                 for block, value in enumerate(blocks):
                     index[block, value ^ _FLIPS, item] = True
-            self.sizes[size] = {"items": group, "prints": prints, "index": index}
+            least = min(self.weigh(own).sum() for _, own in group)
+            self.sizes[size] = {"items": group, "prints": prints, "index": index, "least": least}
 
     def weigh(self, hashes: np.ndarray) -> np.ndarray:
         """Weights of shingles; those of no item weigh 1."""
@@ -89,19 +90,20 @@ class Benchmark:
                 continue
             shingles = window_hashes(words, width)
             hits = np.flatnonzero(self.maybe[shingles & np.uint64(0xFFFFF)])
-            hits = hits[np.isin(shingles[hits], self.hashes)]
-            if len(hits):
+            at = np.minimum(np.searchsorted(self.hashes, shingles[hits]), len(self.hashes) - 1)
+            held = self.hashes[at] == shingles[hits]
+            if held.any():
+                known = np.zeros(len(shingles) + 1)
+                known[hits[held] + 1] = self.weights[at[held]]
                 found += [match for size, group in self.sizes.items() if min(size, SHINGLE_WORDS) == width
-                          for match in self._of_size(shingles, hits, size, size - width + 1, group)]
+                          for match in self._of_size(shingles, np.cumsum(known), size, size - width + 1, group)]
         return sorted(found, key=lambda match: (match["start_word"], match["item_id"]))
 
-    def _of_size(self, shingles: np.ndarray, hits: np.ndarray, size: int, count: int, group: dict) -> list[dict]:
+    def _of_size(self, shingles: np.ndarray, known: np.ndarray, size: int, count: int, group: dict) -> list[dict]:
+        """``known`` sums the weights of the shingles up to each place that some item holds."""
         if len(shingles) < count:
             return []
-        near = np.zeros(len(shingles) + 1, np.int64)  # windows that hold a hit
-        np.add.at(near, np.maximum(0, hits - count + 1), 1)
-        np.add.at(near, hits + 1, -1)
-        starts = np.flatnonzero(np.cumsum(near)[:len(shingles) - count + 1])
+        starts = np.flatnonzero(known[count:] - known[:-count] > SIMILARITY * group["least"] - 1e-6)
         if not len(starts):
             return []
         best: dict[int, tuple[float, int]] = {}
@@ -112,9 +114,8 @@ class Benchmark:
                 prints = self.fingerprints(shingles[part[0]:part[-1] + count], part - part[0], count)
                 blocks = prints.view(np.uint8).reshape(-1, 8)
                 near_block = np.logical_or.reduce([group["index"][b, blocks[:, b]] for b in range(8)])
-                for window, item in zip(*np.nonzero(near_block)):
-                    if int(prints[window] ^ group["prints"][item]).bit_count() > RADIUS:
-                        continue
+                near = near_block & (np.bitwise_count(prints[:, None] ^ group["prints"]) <= RADIUS)
+                for window, item in zip(*np.nonzero(near)):
                     start = int(part[window])
                     score = self.similarity(shingles[start:start + count], group["items"][item][1])
                     if score >= SIMILARITY and score > best.get(item, (0.0, 0))[0]:
