@@ -205,9 +205,7 @@ class _TreeBuilder(HTMLParser):
         self._push(tag, attr_map)
 
     def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)
-        if tag not in VOID_TAGS and self.stack[-1].tag == tag:
-            self._pop()
+        self.handle_starttag(tag, attrs)  # HTML ignores the slash; void elements end anyway
 
     def handle_endtag(self, tag):
         if tag in VOID_TAGS:
@@ -231,7 +229,8 @@ _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"                                   # comment (unterminated runs to EOF)
     r"|<![^>]*>?|<\?[^>]*>?"                                # doctype, processing instruction
     r"|</([a-zA-Z][^\s/>]*)[^>]*>"                          # end tag
-    r"|<([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",  # start tag with attributes
+    # Start tag with attributes; a quote matters only behind an equals sign.
+    r"|<([a-zA-Z][^\s/>]*)((?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^>])*+)>",
     re.S)
 _ATTR = re.compile(r"([^\s/>\"'=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 _RAW_TEXT = frozenset(("script", "style"))
@@ -266,12 +265,7 @@ def _feed(builder: "_TreeBuilder", html: str) -> None:
                     value = dq if dq is not None else sq if sq is not None else bare
                     attrs.append((name.lower(), None if value is None else
                                   (unescape(value) if "&" in value else value)))
-                if raw.rstrip().endswith("/"):
-                    builder.handle_startendtag(tag, attrs)
-                else:
-                    start_tag(tag, attrs)
-            else:
-                start_tag(tag, attrs)
+            start_tag(tag, attrs)
             if tag in _RAW_TEXT:
                 close = re.compile(rf"</{tag}\s*>", re.I).search(html, pos)
                 stop = n if close is None else close.start()

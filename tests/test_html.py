@@ -142,3 +142,18 @@ def test_tokenizers_agree_on_captured_pages(data_dir):
     finally:
         h.parse_html = original
     assert fast == slow
+
+
+@pytest.mark.parametrize("cell, text", [
+    ("<td title=O'Brien>Ann</td>", "Ann"), ("<td><a href=/x/>Ann</a></td>", "Ann"), ("<td/>Ann</td>", "Ann"),
+])
+def test_quotes_and_slashes_in_tags_lose_no_cell(cell, text):
+    row = parse_html(f"<table><tr>{cell}<td>01</td></tr></table>")
+    cells = []
+    stack = [row]
+    while stack:
+        node = stack.pop()
+        if not isinstance(node, str):
+            cells += [node.text()] if node.tag == "td" else []
+            stack += reversed(node.children)
+    assert cells == [text, "01"]
