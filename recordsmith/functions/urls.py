@@ -63,7 +63,9 @@ def resolve(href, page_url):
     if m and m.group(1).lower() not in SPECIAL_PORTS:
         # Opaque URLs such as javascript: or mailto: are kept as written.
         return m.group(1).lower() + ":" + _encode(href[m.end():], set())
-    href = href.replace("\\", "/")
+    # Only in front of a query or fragment does a backslash count as a slash.
+    path_end = re.search(r"[?#]|$", href).start()
+    href = href[:path_end].replace("\\", "/") + href[path_end:]
     try:
         joined = urljoin(base + "/", href)
         parts = urlsplit(joined)
@@ -79,7 +81,7 @@ def resolve(href, page_url):
         netloc = f"{host}:{port}"
     path = parts.path or "/"
     out = f"{scheme}://{netloc}{_encode(path, _PATH_ENCODE)}"
-    if "?" in joined:
+    if "?" in joined.partition("#")[0]:
         out += "?" + _encode(parts.query, _QUERY_ENCODE)
     if "#" in joined:
         out += "#" + _encode(parts.fragment, _FRAGMENT_ENCODE)

@@ -77,8 +77,7 @@ def next_unvisited(links: DataFrame, visited: DataFrame) -> DataFrame:
     return best.select(*SEARCH_KEY, "from_page", "l.link_idx", "l.href", "l.number")
 
 
-def reachable_pages(pages: DataFrame, links: DataFrame, max_rounds: int = 100_000,
-                    checkpoint_every: int = 8) -> DataFrame:
+def reachable_pages(pages: DataFrame, links: DataFrame, checkpoint_every: int = 8) -> DataFrame:
     """Breadth-first search from page 1 over numbered pager links, per search.
 
     Each round joins the frontier with the link edges and removes pages
@@ -100,7 +99,7 @@ def reachable_pages(pages: DataFrame, links: DataFrame, max_rounds: int = 100_00
     reached = reached.checkpoint()
     frontier = reached
     rounds = 0
-    while rounds < max_rounds:
+    while True:
         rounds += 1
         step = (frontier.select(*SEARCH_KEY, F.col("page_no").alias("src"))
                 .join(edges, SEARCH_KEY + ["src"])

@@ -131,17 +131,17 @@ def status_counts(snapshot: DataFrame) -> DataFrame:
 
 
 def approx_distinct_licensees(captures: DataFrame, registries: DataFrame) -> DataFrame:
-    """Estimated distinct license numbers per source and run (HyperLogLog++).
+    """Estimated distinct license numbers per source and run (HyperLogLog sketches).
 
-    A relative standard deviation of 0.5% uses 2^16 registers per group; at
-    that size the small-range estimate is exact for counts far beyond 100.
+    A sketch starts as a short list of hashes, so small counts are exact and
+    cheap; it grows to 2^14 registers, an error of about 1%.
     """
     a = keyed_listing_records(captures, registries).select("source", "run_id", "licenseNumber")
     b = (profiles.profile_records(captures).where(F.col("has_card"))
          .select("source", "run_id", "licenseNumber"))
     both = a.unionByName(b).where(F.col("licenseNumber") != "")
     return both.groupBy("source", "run_id").agg(
-        F.approx_count_distinct("licenseNumber", 0.005).cast("long").alias("licensees"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("licenseNumber", 14)).cast("long").alias("licensees"))
 
 
 def typed_profiles(captures: DataFrame) -> DataFrame:

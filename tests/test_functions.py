@@ -86,3 +86,17 @@ def test_split_csv_line_long_fields(spark):
     df = spark.createDataFrame([(x,) for x in lines], "l string")
     got = [r[0] for r in df.select(split_csv_line(F.col("l"))).collect()]
     assert got == [[long_text, 'b "c" d'], [long_text.strip(), "x"], [f'{long_text}"q"{long_text}']]
+
+
+def test_urls_keep_queries_and_fragments_apart():
+    from recordsmith.functions.urls import resolve
+    page = "https://reg.example/a/"
+    assert resolve("D.aspx#a?b", page) == "https://reg.example/D.aspx#a?b"
+    assert resolve("a\\b?q=c\\d", page) == "https://reg.example/a/b?q=c\\d"
+
+
+def test_csv_line_may_start_with_an_empty_field(spark):
+    from recordsmith.sources.csv_lines import split_csv_line
+    lines = spark.createDataFrame([(',"1","x"',), ('"a",,',), ("",), ('a"b',)], "line string")
+    assert [r[0] for r in lines.select(split_csv_line(lines.line)).collect()] == [
+        [None, "1", "x"], ["a", None, None], [None], None]
