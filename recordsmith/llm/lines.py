@@ -105,6 +105,10 @@ def _kept_text(texts: pd.Series, bitmaps: pd.Series) -> pd.Series:
                       for text, bitmap in zip(texts, bitmaps)], dtype=object)
 
 
+# Marked so that Spark computes it once per text, however many columns use the result.
+_kept_text = _kept_text.asNondeterministic()
+
+
 def _identified(docs: DataFrame, *more: Column) -> DataFrame:
     """Documents by id and text hash: rows that repeat an id with another text share no bitmap."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))

@@ -33,7 +33,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE, end_id
     end = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder.of(source)
+        encoder = Encoder(source)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):

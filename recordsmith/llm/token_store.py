@@ -86,7 +86,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_I
     source = definition(tokenizer)
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder.of(source)
+        encoder = Encoder(source)
         width = 2 if encoder.tokenizer.get_vocab_size() <= 1 << 16 else 4
         part, number = TaskContext.get().partitionId(), 0
         doc_ids, pieces, held = [], [], 0

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 
-import numpy as np
 from tokenizers import Tokenizer
 
 # A byte-level or word-level pre-tokenizer never joins what lies on both sides
@@ -20,23 +20,19 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class Encoder:
-    """Encodes whole texts; remembers the ids of the parts between spaces."""
+_made: dict[str, Tokenizer] = {}
 
-    _made: dict[str, "Encoder"] = {}
 
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.known: dict[str, bytes] = {}
+class Encoder:
+    """Encodes whole texts; remembers the ids of the parts between spaces as long as it lives."""
 
-    @classmethod
-    def of(cls, definition: str) -> "Encoder":
-        """One encoder per worker process, kept between tasks."""
+    def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        if definition not in cls._made:
-            cls._made[definition] = cls(definition)
-        return cls._made[definition]
+        if definition not in _made:  # one per worker process
+            _made[definition] = Tokenizer.from_str(definition)
+            _made[definition].encode_special_tokens = True  # their strings in a text are ordinary text
+        self.tokenizer = _made[definition]
+        self.known: dict[str, bytes] = {}
 
     def encode(self, text: str | None) -> bytes:
         """The ids as little-endian unsigned 32-bit integers; none for a null text."""
@@ -51,9 +47,9 @@ class Encoder:
                 new = list(set(parts))
             encoded = self.tokenizer.encode_batch_fast([" " + part for part in new], add_special_tokens=False)
             for part, found in zip(new, encoded):
-                known[part] = np.array(found.ids, "<u4").tobytes()
+                known[part] = array("I", found.ids).tobytes()
         head = self.tokenizer.encode(first, add_special_tokens=False).ids if first else []
-        return np.array(head, "<u4").tobytes() + b"".join(map(known.__getitem__, parts))
+        return array("I", head).tobytes() + b"".join(map(known.__getitem__, parts))
 
 
 def definition(path: str) -> str:
