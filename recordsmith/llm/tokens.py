@@ -20,19 +20,19 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-_made: dict[str, Tokenizer] = {}
+_made: dict[str, tuple[Tokenizer, dict[str, bytes]]] = {}
 
 
 class Encoder:
-    """Encodes whole texts; remembers the ids of the parts between spaces as long as it lives."""
+    """Encodes whole texts; a worker process remembers the ids of the parts between spaces."""
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        if definition not in _made:  # one per worker process
-            _made[definition] = Tokenizer.from_str(definition)
-            _made[definition].encode_special_tokens = True  # their strings in a text are ordinary text
-        self.tokenizer = _made[definition]
-        self.known: dict[str, bytes] = {}
+        if definition not in _made:
+            tokenizer = Tokenizer.from_str(definition)
+            tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+            _made[definition] = tokenizer, {}
+        self.tokenizer, self.known = _made[definition]
 
     def encode(self, text: str | None) -> bytes:
         """The ids as little-endian unsigned 32-bit integers; none for a null text."""
