@@ -16,6 +16,7 @@ from recordsmith.functions.columns import (blank_to_null, location_label, leadin
                                            null_to_blank, resolve_url, trim_text)
 from recordsmith.functions.pages import parse_page
 from recordsmith.schemas import CAPTURE_KEY, PAGE_KEY, PROFILE_LABEL_FIELDS
+from recordsmith.session import ship_package
 from recordsmith.sources.tables import sources_with_layout
 
 PAGE_PARTS = ("grid", "action", "no_results", "next_enabled", "card_count", "card")
@@ -32,21 +33,6 @@ def restrict_to_layouts(captures: DataFrame, registries: DataFrame, *layouts: st
     return captures.join(sources_with_layout(registries, *layouts), "source", "left_semi")
 
 
-def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Give page parsing at least one task per core.
-
-    Parsing is CPU-bound, and a small capture file may hold only a few
-    Parquet row groups (one scan task each).  When the scan yields fewer
-    partitions than the cluster has cores, rows are spread round-robin first;
-    a large scan already has enough partitions and is left alone, so no page
-    bodies are shuffled at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores * 2)
-    return df
-
-
 def parsed_pages(captures: DataFrame, kind: str | None = None, parts=PAGE_PARTS,
                  extra=("url", "captured_at", "arrived_at")) -> DataFrame:
     """One row per distinct capture with the requested parsed ``parts``.
@@ -55,7 +41,7 @@ def parsed_pages(captures: DataFrame, kind: str | None = None, parts=PAGE_PARTS,
     without the requested structures.
     """
     src = captures if kind is None else captures.where(F.col("kind") == kind)
-    src = spread_for_parsing(src)
+    ship_package(src.sparkSession)
     parsed = src.select(*CAPTURE_KEY, *extra, F.col("html").isNull().alias("html_null"),
                         parse_page(F.col("html")).alias("_page"))
     parsed = parsed.select(*CAPTURE_KEY, *extra, "html_null",
@@ -147,20 +133,24 @@ def labelled_value(pairs: Column, label: str) -> Column:
     return F.coalesce(F.get(hit, 0).getField("value"), F.lit(""))
 
 
-def profile_fields(details: DataFrame) -> DataFrame:
-    """The eleven card values of detail pages that have at least one card.
+def card_values(details: DataFrame) -> DataFrame:
+    """The eleven card values of detail pages, with ``card_count``, the cards on the page.
 
-    ``has_card`` is false when cards exist but none names the licensee; all
-    values are then ``''``.
+    ``has_card`` is false when no card names the licensee; all values are
+    then ``''``.
     """
     pairs = F.coalesce(F.col("card.pairs"), F.array().cast("array<struct<label:string,value:string>>"))
     fields = [labelled_value(pairs, label).alias(name) for label, name in PROFILE_LABEL_FIELDS]
-    out = (details.where(F.col("card_count") > 0)
-           .select(*PAGE_KEY, "row_idx", "url", "captured_at", "arrived_at",
-                   F.col("card").isNotNull().alias("has_card"), *fields))
+    out = details.select(*PAGE_KEY, "row_idx", "url", "captured_at", "arrived_at", "card_count",
+                         F.col("card").isNotNull().alias("has_card"), *fields)
     return out.withColumn("profileLocation", location_label(F.col("city"), F.col("state")))
 
 
+def profile_fields(details: DataFrame) -> DataFrame:
+    """The card values of detail pages that have at least one card."""
+    return card_values(details.where(F.col("card_count") > 0)).drop("card_count")
+
+
 PROFILE_RECORD_COLS = ["fullName", "professionName", "licenseNumber", "expirationDate",
                        "originalIssueDate", "currentDisciplineStatus",
                        "previousDisciplinaryActions", "city", "state", "postalCode", "county",

@@ -8,32 +8,31 @@ not end up in a single task.
 
 from __future__ import annotations
 
+from bisect import bisect_left, insort
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from recordsmith.operators.scan import DEFAULT_BLOCK, Running, largest_group, prefix_scan
+from recordsmith.operators.scan import Running, prefix_scan
 from recordsmith.schemas import PAGE_KEY, SEARCH_KEY
 from recordsmith.session import checkpoint_root, materialize
 
 GOOD = ("ok", "empty")
 
 
-def failure_streaks(status: DataFrame, limit: int = 5, check_size: bool = False) -> DataFrame:
+def failure_streaks(status: DataFrame, limit: int = 5) -> DataFrame:
     """Add ``streak`` (failed pages in a row ending here) and ``excluded``.
 
     A page is excluded when an earlier page of its search already reached
     ``limit`` failures in a row; the page that reaches it is kept.  The streak
     is the running failure count minus its value at the last good page.
-    With ``check_size`` (a materialized ``status``) search sizes are measured
-    once to choose between one window per search and the two-level scan.
     """
     failed = (F.col("status") == "failed").cast("int")
-    fits = check_size and largest_group(status, SEARCH_KEY) <= DEFAULT_BLOCK
     s = prefix_scan(status.withColumn("_failed", failed), SEARCH_KEY, ["page_no"],
-                    [Running("_cum_fail", F.col("_failed"))], fits=fits)
+                    [Running("_cum_fail", F.col("_failed"))])
     s = prefix_scan(s, SEARCH_KEY, ["page_no"],
-                    [Running("_good_fail", F.when(F.col("status") != "failed", F.col("_cum_fail")), "max")],
-                    fits=fits)
+                    [Running("_good_fail", F.when(F.col("status") != "failed", F.col("_cum_fail")), "max")])
     s = s.withColumn("streak", (F.col("_cum_fail") - F.coalesce("_good_fail", F.lit(0))).cast("long"))
     cut = (s.where(F.col("streak") >= limit).groupBy(*SEARCH_KEY)
            .agg(F.min("page_no").alias("_cut_page")))
@@ -42,7 +41,35 @@ def failure_streaks(status: DataFrame, limit: int = 5, check_size: bool = False)
             .drop("_failed", "_cum_fail", "_good_fail", "_cut_page"))
 
 
-def running_progress(pages: DataFrame, new_col: str = "new", check_size: bool = False) -> DataFrame:
+def streaks_on_delivery(pages: DataFrame, limit: int = 5) -> DataFrame:
+    """Add ``streak`` and ``excluded`` as they stood when each page was delivered.
+
+    Pages count in the order of ``batch_id``, ``arrived_us`` and ``page_no``.
+    A streak looks only at lower pages delivered before; a page is excluded
+    once its search has reached ``limit``.  For pages delivered in page order
+    this equals :func:`failure_streaks`.  One task holds three numbers for
+    each result page of a search, and a registry's pager bounds those.
+    """
+    def follow(search):
+        search = search.sort_values(["batch_id", "arrived_us", "page_no"], kind="stable")
+        good, failed, streaks, excluded, over = [], [], [], [], False
+        for page, status in zip(search["page_no"], search["status"]):
+            streak = 0
+            if status == "failed":
+                below = bisect_left(good, page)
+                since = bisect_left(failed, good[below - 1]) if below else 0
+                streak = bisect_left(failed, page) - since + 1
+            insort(failed if status == "failed" else good, page)
+            streaks.append(streak)
+            excluded.append(over)
+            over = over or streak >= limit
+        return search.assign(streak=streaks, excluded=excluded)
+
+    schema = StructType([*pages.schema.fields, StructField("streak", LongType()), StructField("excluded", BooleanType())])
+    return pages.groupBy(*SEARCH_KEY).applyInPandas(follow, schema)
+
+
+def running_progress(pages: DataFrame, new_col: str = "new") -> DataFrame:
     """Add ``totalRecords`` (running sum of ``new_col``) and ``lastPage``.
 
     ``lastPage`` is the largest ok or empty page so far (all-duplicate pages
@@ -51,7 +78,7 @@ def running_progress(pages: DataFrame, new_col: str = "new", check_size: bool =
     s = prefix_scan(pages, SEARCH_KEY, ["page_no"], [
         Running("totalRecords", F.col(new_col)),
         Running("_last", F.when(F.col("status").isin(*GOOD), F.col("page_no")), "max"),
-    ], check_size=check_size)
+    ])
     return (s.withColumn("totalRecords", F.col("totalRecords").cast("long"))
             .withColumn("lastPage", F.coalesce(F.col("_last"), F.lit(0)).cast("long")).drop("_last"))
 

@@ -63,8 +63,7 @@ def failure_cutoff(captures: DataFrame, limit: int = 5) -> DataFrame:
 
 
 def cards_pages_read(captures: DataFrame, registries: DataFrame, progress: DataFrame | None = None,
-                     limit: int = 5, listing: DataFrame | None = None,
-                     check_size: bool = False) -> DataFrame:
+                     limit: int = 5, listing: DataFrame | None = None) -> DataFrame:
     """Listing pages of card registries that ingestion reads.
 
     With ``progress`` (one row per search), pages up to its ``lastPage`` are
@@ -76,38 +75,32 @@ def cards_pages_read(captures: DataFrame, registries: DataFrame, progress: DataF
     status = ex.page_status(listing)
     if progress is not None:
         status = pg.pages_after_progress(status, progress).drop("lastPage")
-    return pg.failure_streaks(status, limit, check_size=check_size)
+    return pg.failure_streaks(status, limit)
 
 
 # -- row level ----------------------------------------------------------------
 
-def attach(rows: DataFrame, details: DataFrame) -> DataFrame:
-    """Join action rows with their detail capture and profile card.
+def detail_values(details: DataFrame) -> DataFrame:
+    """Card values of every detail page that was captured, keyed by the row it was opened from."""
+    return ex.card_values(details.where(~F.col("html_null"))).withColumnsRenamed(
+        {"url": "detail_url", "captured_at": "detail_captured_at", "arrived_at": "detail_arrived_at"})
+
+
+def attach(rows: DataFrame, values: DataFrame) -> DataFrame:
+    """Join action rows with the card values of their detail page (see :func:`detail_values`).
 
     ``outcome`` is ``ok`` (a card exists), ``no_detail`` (no capture, or only
     failed ones) or ``no_card`` (a page without any licensee card).
     """
-    info = details.where(~F.col("html_null")).select(
-        *ROW_KEY, F.col("url").alias("detail_url"), F.col("captured_at").alias("detail_captured_at"),
-        F.col("arrived_at").alias("detail_arrived_at"), "card_count", "card")
-    fields = ex.profile_fields(info.withColumnRenamed("detail_url", "url")
-                               .withColumnRenamed("detail_captured_at", "captured_at")
-                               .withColumnRenamed("detail_arrived_at", "arrived_at"))
-    fields = fields.select(*ROW_KEY, "has_card", *ex.PROFILE_RECORD_COLS,
-                           F.col("url").alias("detail_url"),
-                           F.col("captured_at").alias("detail_captured_at"),
-                           F.col("arrived_at").alias("detail_arrived_at"))
-    present = info.select(*ROW_KEY, F.lit(True).alias("_has_detail"))
-    joined = rows.join(present, ROW_KEY, "left").join(fields, ROW_KEY, "left")
-    outcome = (F.when(F.col("_has_detail").isNull(), "no_detail")
-               .when(F.col("has_card").isNull(), "no_card").otherwise("ok"))
-    return joined.withColumn("outcome", outcome).drop("_has_detail")
+    outcome = (F.when(F.col("card_count").isNull(), "no_detail")
+               .when(F.col("card_count") == 0, "no_card").otherwise("ok"))
+    return rows.join(values, ROW_KEY, "left").withColumn("outcome", outcome).drop("card_count")
 
 
 def attach_details(captures: DataFrame) -> DataFrame:
     """Every action row with the outcome of its detail lookup (ok rows carry a licenseNumber)."""
     rows = ex.action_rows(listing_pages(captures))
-    out = attach(rows, detail_pages(captures))
+    out = attach(rows, detail_values(detail_pages(captures)))
     return out.select(*ROW_KEY, "outcome",
                       F.when(F.col("outcome") == "ok", F.col("licenseNumber")).alias("licenseNumber"))
 
@@ -120,7 +113,7 @@ def profile_rows(captures: DataFrame, registries: DataFrame, pages_read: DataFra
         listing = listing_pages(captures, registries, "cards")
     if details is None:
         details = detail_pages(captures, registries, "cards")
-    return attach(ex.action_rows(listing.join(kept, PAGE_KEY, "left_semi")), details)
+    return attach(ex.action_rows(listing.join(kept, PAGE_KEY, "left_semi")), detail_values(details))
 
 
 def profile_history_keys(history_lines: DataFrame) -> DataFrame:
@@ -169,8 +162,8 @@ class ProfileRun:
         self.seen = seen
         listing = materialize(listing_pages(captures, registries, "cards"), "listing_pages")
         details = materialize(detail_pages(captures, registries, "cards"), "detail_pages")
-        self.pages = materialize(cards_pages_read(captures, registries, progress, limit, listing,
-                                                  check_size=True), "pages_read")
+        self.pages = materialize(cards_pages_read(captures, registries, progress, limit, listing),
+                                 "pages_read")
         self.rows = materialize(profile_rows(captures, registries, self.pages, listing, details), "rows")
         self.labelled = materialize(classify(self.rows, seen), "labelled")
 
@@ -199,14 +192,14 @@ class ProfileRun:
             "has_next", "streak")
 
     def running_progress(self) -> DataFrame:
-        return pg.running_progress(materialize(self.page_stats(), "page_stats"), check_size=True)
+        return pg.running_progress(materialize(self.page_stats(), "page_stats"))
 
     def write_progress(self) -> DataFrame:
         """Progress to save after each page read: last good page, records so far, keys seen."""
         running = materialize(self.running_progress(), "running_progress")
         hist_count = self.seen.distinct().groupBy("source").agg(F.count("*").alias("_hist"))
         by_source = prefix_scan(running, ["source"], ["run_id", "search_key", "page_no"],
-                                [Running("_accepted", F.col("new"))], check_size=True)
+                                [Running("_accepted", F.col("new"))])
         return (by_source.join(hist_count, "source", "left")
                 .select(*PAGE_KEY, "status", "lastPage", "totalRecords",
                         (F.coalesce("_hist", F.lit(0)) + F.col("_accepted")).cast("long").alias("seen_keys")))

@@ -14,7 +14,10 @@ import tempfile
 import uuid
 import zipfile
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _PACKAGE_DIR = os.path.dirname(os.path.abspath(__file__))
 _SHIPPED_KEY = "recordsmith.shipped"
@@ -95,6 +98,22 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """The Parquet table at ``path``, on any file system; no rows when nothing was stored there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def write_partition(df: DataFrame, path: str, column: str, value) -> None:
+    """Store ``df`` as the partition ``column = value`` of the table at ``path``, in place of an earlier attempt."""
+    (df.withColumn(column, F.lit(value)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(column).parquet(path))
+
+
 def ship_package(spark: SparkSession) -> None:
     """Zip this package once per application and add it to the workers' path."""
     sc = spark.sparkContext
