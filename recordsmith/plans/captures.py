@@ -17,7 +17,7 @@ from recordsmith.operators import paging as pg
 from recordsmith.operators.scan import Running, prefix_scan
 from recordsmith.plans import listings, profiles
 from recordsmith.schemas import PAGE_KEY
-from recordsmith.session import materialize
+from recordsmith.session import materialize, new_step_path
 from recordsmith.sources import tables as t
 
 META = ["source", "run_id", "search_key", "page_no", "kind", "row_idx", "url", "captured_at", "arrived_at"]
@@ -136,7 +136,7 @@ def distinct_captures_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_captures_job(spark: SparkSession, root: str) -> DataFrame:
-    return validate_captures(t.read_captures(spark, root))
+    return quarantine_captures(spark, t.read_captures(spark, root), new_step_path(spark, "validated"))
 
 
 def failed_pages_to_recapture_job(spark: SparkSession, root: str) -> DataFrame:

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from recordsmith.operators import extract as ex
 from recordsmith.operators.dedup import drop_seen, first_per_key, require_key
 from recordsmith.operators.records import with_provenance
-from recordsmith.operators.sinks import csv_line, jsonl_line, write_outputs
+from recordsmith.operators.sinks import add_to_history, csv_line, jsonl_line, stored_keys, write_outputs
 from recordsmith.schemas import LISTING, LISTING_CSV, PAGE_KEY, SEARCH_KEY, COMPACT
-from recordsmith.session import materialize
+from recordsmith.session import materialize, new_step_path
 from recordsmith.sources import history as hist
 from recordsmith.sources import tables as t
 
@@ -136,27 +136,22 @@ def search_stats(captures: DataFrame, registries: DataFrame, history_lines: Data
                       (F.coalesce("new_records", F.lit(0)) > 0).alias("any_new"))
 
 
-def run_listing_ingest(spark: SparkSession, captures: DataFrame, registries: DataFrame,
+def run_listing_ingest(spark: SparkSession, captures: DataFrame, registries: DataFrame, history_lines: DataFrame,
                        history_table: str, out_root: str, batch_name: str) -> DataFrame:
-    """Ingest once and persist: store the batch, export it, then append it to history.
+    """Ingest once and persist: store the new records, export them, then add them to history.
 
-    ``history_table`` is a Parquet table of stored LISTING records with a
-    ``source`` column; it is created on first use.  The batch is exported
-    from its stored copy, and appended to history last, so a crash before the
-    append only repeats the (overwritten) exports on retry.
+    A key is new when neither ``history_lines`` nor another batch of
+    ``history_table`` holds it.  That Parquet table is made on first use and
+    holds one partition per batch.  Both exports are written from the stored
+    batch, which is returned with the position of each record.  Running a
+    batch again under its name overwrites its files and adds nothing twice.
     """
-    if os.path.exists(history_table):
-        stored = spark.read.parquet(history_table)
-        known = stored.select("source", "licenseNumber")
-    else:
-        known = spark.createDataFrame([], "source string, licenseNumber string")
-    recs = require_key(listing_records(captures, registries), "licenseNumber")
-    new = drop_seen(first_per_key(recs, RECORD_KEY, ARRIVAL), known, RECORD_KEY)
-    new = with_listing_provenance(new).select("source", *LISTING, "run_id", "search_key", "page_no", "row_pos")
-    batch = write_outputs(spark, new, out_root, batch_name, LISTING, LISTING_CSV,
-                          order=["run_id", "search_key", "page_no", "row_pos"])
-    batch.select("source", *LISTING).write.mode("append").parquet(history_table)
-    return batch.select(*LISTING)
+    new = drop_seen(new_listing_records(captures, registries, history_lines),
+                    stored_keys(spark, history_table, batch_name), RECORD_KEY)
+    batch = write_outputs(spark, new.select("source", *LISTING, *ARRIVAL), out_root, batch_name, LISTING, LISTING_CSV,
+                          order=ARRIVAL)
+    add_to_history(batch.select("source", *LISTING), history_table, batch_name)
+    return batch
 
 
 # -- entry points over a folder of tables ------------------------------------
@@ -165,6 +160,12 @@ def _tables(spark: SparkSession, root: str):
     return t.read_captures(spark, root), t.read_registries(spark, root), t.read_history_lines(spark, root)
 
 
+def _ingested(spark: SparkSession, root: str) -> DataFrame:
+    """The stored batch of new listing records; history, exports and batch lie in a new shared folder."""
+    out = new_step_path(spark, "listing-ingest")
+    return run_listing_ingest(spark, *_tables(spark, root), os.path.join(out, "history"), out, "captures")
+
+
 def table_rows_job(spark: SparkSession, root: str) -> DataFrame:
     return table_rows(t.read_captures(spark, root))
 
@@ -180,7 +181,7 @@ def compact_records_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_listings_job(spark: SparkSession, root: str) -> DataFrame:
-    return ingest_listings(*_tables(spark, root))
+    return _ingested(spark, root).select(*LISTING)
 
 
 def ingest_compact_listings_job(spark: SparkSession, root: str) -> DataFrame:
@@ -192,16 +193,16 @@ def pager_links_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_listing_jsonl_job(spark: SparkSession, root: str) -> DataFrame:
-    return export_listing_jsonl(new_listing_records(*_tables(spark, root)))
+    return export_listing_jsonl(_ingested(spark, root))
 
 
 def export_listing_csv_job(spark: SparkSession, root: str) -> DataFrame:
-    return export_listing_csv(new_listing_records(*_tables(spark, root)))
+    return export_listing_csv(_ingested(spark, root))
 
 
 def merge_new_into_history_job(spark: SparkSession, root: str) -> DataFrame:
     cap, reg, hl = _tables(spark, root)
-    return merge_new_into_history(reg, hl, new_listing_records(cap, reg, hl))
+    return materialize(merge_new_into_history(reg, hl, new_listing_records(cap, reg, hl)), "merged-history")
 
 
 def search_stats_job(spark: SparkSession, root: str) -> DataFrame:

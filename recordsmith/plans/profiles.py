@@ -11,6 +11,8 @@ per-page, per-run statistics come from the same tables.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,12 +21,12 @@ from recordsmith.operators import paging as pg
 from recordsmith.operators.dedup import label_records
 from recordsmith.operators.records import PROFILE_CSV12_ALIASES, project_fields, with_provenance
 from recordsmith.operators.scan import Running, prefix_scan
-from recordsmith.operators.sinks import csv_line, jsonl_line
+from recordsmith.operators.sinks import add_to_history, csv_line, jsonl_line, stored_keys, write_outputs
 from recordsmith.schemas import PAGE_KEY, PROFILE, PROFILE_CSV12, SEARCH_KEY
 from recordsmith.sources import history as hist
 from recordsmith.sources import progress as prog
 from recordsmith.sources import tables as t
-from recordsmith.session import materialize
+from recordsmith.session import materialize, new_step_path, write_partition
 
 ARRIVAL = ["run_id", "search_key", "page_no", "row_idx"]
 ROW_KEY = PAGE_KEY + ["row_idx"]
@@ -105,6 +107,16 @@ def attach_details(captures: DataFrame) -> DataFrame:
                       F.when(F.col("outcome") == "ok", F.col("licenseNumber")).alias("licenseNumber"))
 
 
+def store_attached(captures: DataFrame, out_root: str) -> DataFrame:
+    """Store the outcome of every action row, and the rejected rows with their reason in a table of their own."""
+    stored_path = os.path.join(out_root, "attached")
+    attach_details(captures).write.mode("overwrite").parquet(stored_path)
+    stored = captures.sparkSession.read.parquet(stored_path)
+    (stored.where(F.col("outcome") != "ok").select(*ROW_KEY, F.col("outcome").alias("reason"))
+     .write.mode("overwrite").parquet(os.path.join(out_root, "rejects")))
+    return stored
+
+
 def profile_rows(captures: DataFrame, registries: DataFrame, pages_read: DataFrame,
                  listing: DataFrame | None = None, details: DataFrame | None = None) -> DataFrame:
     """Attached action rows of the pages read (after the failure cutoff)."""
@@ -143,7 +155,7 @@ class ProfileRun:
     """
 
     def __init__(self, captures: DataFrame, registries: DataFrame, history_lines: DataFrame,
-                 progress_docs: DataFrame | None = None, limit: int = 5):
+                 progress_docs: DataFrame | None = None, limit: int = 5, known: DataFrame | None = None):
         self.captures = captures
         self.registries = registries
         self.history_lines = history_lines
@@ -152,6 +164,8 @@ class ProfileRun:
 
         progress = None
         seen = profile_history_keys(history_lines)
+        if known is not None:
+            seen = seen.unionByName(known)
         if progress_docs is not None:
             searches = (captures.where(F.col("kind") == "listing").select(*SEARCH_KEY).distinct())
             progress = prog.progress_for_searches(searches, progress_docs)
@@ -235,6 +249,27 @@ class ProfileRun:
             F.array(F.lit("history"), F.lit("progress"), F.lit("new")), F.col("_o")).alias("origin"))
 
 
+def run_profile_ingest(spark: SparkSession, captures: DataFrame, registries: DataFrame, history_lines: DataFrame,
+                       history_table: str, out_root: str, batch_name: str,
+                       progress_docs: DataFrame | None = None) -> DataFrame:
+    """Ingest once and persist everything a later run needs; returns the stored batch of new records.
+
+    Under ``out_root`` lie the batch, its two exports, ``rejects`` (rows
+    without a detail page or card, with the reason) and ``progress`` (one row
+    per page read).  The records are added to ``history_table`` last.  Running
+    a batch again under its name overwrites its files and adds nothing twice.
+    """
+    run = ProfileRun(captures, registries, history_lines, progress_docs,
+                     known=stored_keys(spark, history_table, batch_name))
+    batch = write_outputs(spark, run.new_records().select("source", *PROFILE, *ARRIVAL), out_root, batch_name,
+                          PROFILE, PROFILE, null_as_empty_quotes=True, order=ARRIVAL)
+    rejects = run.rows.where(F.col("outcome") != "ok").select(*ROW_KEY, "name", "number", F.col("outcome").alias("reason"))
+    write_partition(rejects, os.path.join(out_root, "rejects"), "batch", batch_name)
+    write_partition(run.write_progress(), os.path.join(out_root, "progress"), "batch", batch_name)
+    add_to_history(batch.select("source", *PROFILE), history_table, batch_name)
+    return batch
+
+
 def export_profile_jsonl(new_records: DataFrame) -> DataFrame:
     return new_records.select("sourceUrl", "licenseNumber", jsonl_line(PROFILE).alias("line"))
 
@@ -274,10 +309,15 @@ def resume_pages(captures: DataFrame, progress_docs: DataFrame) -> DataFrame:
 
 # -- entry points over a folder of tables ------------------------------------
 
-def _run(spark: SparkSession, root: str, with_progress: bool = False) -> ProfileRun:
-    return ProfileRun(t.read_captures(spark, root), t.read_registries(spark, root),
-                      t.read_history_lines(spark, root),
-                      t.read_progress_docs(spark, root) if with_progress else None)
+def _run(spark: SparkSession, root: str) -> ProfileRun:
+    return ProfileRun(t.read_captures(spark, root), t.read_registries(spark, root), t.read_history_lines(spark, root))
+
+
+def _ingested(spark: SparkSession, root: str, out: str, with_progress: bool = False) -> DataFrame:
+    """The stored batch of new profile records; everything the run writes lies under ``out``."""
+    return run_profile_ingest(spark, t.read_captures(spark, root), t.read_registries(spark, root),
+                              t.read_history_lines(spark, root), os.path.join(out, "history"), out, "captures",
+                              t.read_progress_docs(spark, root) if with_progress else None)
 
 
 def action_rows_job(spark: SparkSession, root: str) -> DataFrame:
@@ -303,7 +343,7 @@ def failure_cutoff_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def attach_details_job(spark: SparkSession, root: str) -> DataFrame:
-    return attach_details(t.read_captures(spark, root))
+    return store_attached(t.read_captures(spark, root), new_step_path(spark, "attached"))
 
 
 def classify_records_job(spark: SparkSession, root: str) -> DataFrame:
@@ -311,23 +351,25 @@ def classify_records_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_profiles_job(spark: SparkSession, root: str) -> DataFrame:
-    return _run(spark, root).records()
+    return _ingested(spark, root, new_step_path(spark, "profile-ingest")).select(*PROFILE)
 
 
 def restart_profiles_job(spark: SparkSession, root: str) -> DataFrame:
-    return _run(spark, root, with_progress=True).records()
+    return _ingested(spark, root, new_step_path(spark, "profile-restart"), with_progress=True).select(*PROFILE)
 
 
 def export_profile_jsonl_job(spark: SparkSession, root: str) -> DataFrame:
-    return export_profile_jsonl(_run(spark, root).new_records())
+    return export_profile_jsonl(_ingested(spark, root, new_step_path(spark, "profile-ingest")))
 
 
 def export_profile_csv_job(spark: SparkSession, root: str) -> DataFrame:
-    return export_profile_csv(_run(spark, root).new_records())
+    return export_profile_csv(_ingested(spark, root, new_step_path(spark, "profile-ingest")))
 
 
 def write_progress_job(spark: SparkSession, root: str) -> DataFrame:
-    return _run(spark, root).write_progress()
+    out = new_step_path(spark, "profile-ingest")
+    _ingested(spark, root, out)
+    return spark.read.parquet(os.path.join(out, "progress")).drop("batch")
 
 
 def page_stats_job(spark: SparkSession, root: str) -> DataFrame:

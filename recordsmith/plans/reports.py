@@ -17,7 +17,7 @@ from recordsmith.operators import extract as ex
 from recordsmith.operators.dedup import first_per_key
 from recordsmith.plans import listings, profiles
 from recordsmith.schemas import PAGE_KEY
-from recordsmith.session import materialize
+from recordsmith.session import materialize, new_step_path
 from recordsmith.sources import tables as t
 
 TRACKED = ["fullName", "licenseType", "licenseStatus", "city", "state", "profession"]
@@ -244,7 +244,7 @@ def vanished_licensees_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
-    return latest_snapshot(*_cr(spark, root))
+    return merge_snapshot(spark, None, latest_snapshot(*_cr(spark, root)), new_step_path(spark, "snapshot"))
 
 
 def status_counts_job(spark: SparkSession, root: str) -> DataFrame:
