@@ -80,15 +80,14 @@ def fallback_key(*cols: Column) -> Column:
 def json_line_is_object(line: Column) -> Column:
     """True when ``line`` is exactly one strict JSON object (surrounding whitespace allowed).
 
-    The variant parser is strict (no single quotes, bare keys, NaN or raw
-    control characters) but ignores trailing text, so the line must also
-    parse as the single element of a JSON array, which rejects glued objects
-    and trailing garbage.
+    The line is read as the first of two elements of an array.  Anything after
+    the object, a closing bracket too, then changes the array or breaks it.
+    The second element is a hash of the line, which the line cannot hold itself.
     """
-    parsed = F.try_parse_json(line)
-    return (F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
-            & F.coalesce(F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1,
-                         F.lit(False)))
+    mark = F.xxhash64(line).cast("string")
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parts = F.from_json(F.concat(F.lit("["), line, F.lit(","), mark, F.lit("]")), "array<string>", strict)
+    return F.coalesce(line.rlike(r"^[ \t\r\n]*\{") & (F.size(parts) == 2) & (F.get(parts, 1) == mark), F.lit(False))
 
 
 def resolve_url(href: Column, page_url: Column) -> Column:

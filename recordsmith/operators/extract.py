@@ -16,7 +16,7 @@ from recordsmith.functions.columns import (blank_to_null, location_label, leadin
                                            null_to_blank, resolve_url, trim_text)
 from recordsmith.functions.pages import parse_page
 from recordsmith.schemas import CAPTURE_KEY, PAGE_KEY, PROFILE_LABEL_FIELDS
-from recordsmith.session import ship_package
+from recordsmith.session import PARSE_TASKS, ship_package
 from recordsmith.sources.tables import sources_with_layout
 
 PAGE_PARTS = ("grid", "action", "no_results", "next_enabled", "card_count", "card")
@@ -42,6 +42,9 @@ def parsed_pages(captures: DataFrame, kind: str | None = None, parts=PAGE_PARTS,
     """
     src = captures if kind is None else captures.where(F.col("kind") == kind)
     ship_package(src.sparkSession)
+    tasks = src.sparkSession.conf.get(PARSE_TASKS, None)
+    if tasks:
+        src = src.repartition(int(tasks))
     parsed = src.select(*CAPTURE_KEY, *extra, F.col("html").isNull().alias("html_null"),
                         parse_page(F.col("html")).alias("_page"))
     parsed = parsed.select(*CAPTURE_KEY, *extra, "html_null",

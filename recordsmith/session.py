@@ -36,8 +36,15 @@ RECOMMENDED_CONF = {
 }
 
 
+# Number of tasks that parse pages.  Unset, each scan task parses the pages it
+# reads and no page body is shuffled, which is right for large capture tables.
+# A small table may hold too few Parquet row groups to keep all cores busy; set
+# this to deal its pages out to so many tasks first.
+PARSE_TASKS = "spark.recordsmith.parseTasks"
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "recordsmith") -> SparkSession:
+                  app_name: str = "recordsmith", parse_tasks: int | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings.
 
     Used by tests and command-line runs.  A checkpoint folder is set only when
@@ -49,6 +56,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                .config("spark.driver.memory", "8g"))
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
+    if parse_tasks:
+        builder = builder.config(PARSE_TASKS, str(parse_tasks))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     checkpoint_root(spark)

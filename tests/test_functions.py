@@ -67,10 +67,12 @@ def test_iso_timestamp_ignores_session_zone(spark, zone):
 
 def test_json_line_is_object(spark):
     lines = ['{"a":1}', '{"a":1}  ', ' {"a":1}', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '[1]', '5',
-             '{"a":', '', '{"a":1} x', '{"a":1}}', "{'a':1}"]
+             '{"a":', '', '{"a":1} x', '{"a":1}}', "{'a':1}", '{"a":1}]',
+             '{"a":1},0]', '{"a":1,"a":2}']
     df = spark.createDataFrame([(x,) for x in lines], "l string")
     got = [r[0] for r in df.select(json_line_is_object(F.col("l"))).collect()]
-    assert got == [True, True, True, False, False, False, False, False, False, False, False, False]
+    assert got == [True, True, True, False, False, False, False, False, False, False, False, False,
+                   False, False, True]
 
 
 def test_split_csv_line(spark):
