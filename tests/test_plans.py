@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from recordsmith.plans import listings, profiles
+from recordsmith.sources import tables as t
 
 
 def _plan(df):
@@ -17,7 +18,8 @@ def _exchanges_carry_html(plan: str) -> bool:
 
 def test_listing_plan(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
-    df = listings.ingest_listings_job(spark, root)
+    df = listings.ingest_listings(t.read_captures(spark, root), t.read_registries(spark, root),
+                                  t.read_history_lines(spark, root))
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(kind), EqualTo(kind,listing)" in plan
     assert plan.count("ArrowEvalPython") == 2          # page parse + link resolution
