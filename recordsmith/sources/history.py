@@ -8,13 +8,14 @@ anything else is a reject with its position among the file's non-blank lines.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from recordsmith.functions.columns import fallback_key, json_line_is_object
 from recordsmith.operators.scan import Running, prefix_scan
-from recordsmith.schemas import HISTORY_FIELDS
+from recordsmith.schemas import FILE_LINES, HISTORY_FIELDS
 
 HISTORY_SCHEMA = StructType([StructField(f, StringType()) for f in HISTORY_FIELDS])
 JSON_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
@@ -24,9 +25,16 @@ def lines_from_files(spark: SparkSession, path: str) -> DataFrame:
     """``(file_path, line_no, line)`` rows of text files under ``path``.
 
     Line numbers come from the line's byte offset order inside each file, so
-    the numbering holds when a file is split across tasks.
+    the numbering holds when a file is split across tasks.  A path where
+    nothing was stored yet gives no rows.
     """
-    raw = (spark.read.text(path)
+    try:
+        text = spark.read.text(path, recursiveFileLookup=True)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], FILE_LINES)
+    raw = (text
            .select(F.col("_metadata.file_path").alias("file_path"),
                    F.col("_metadata.file_block_start").alias("_blk"),
                    F.monotonically_increasing_id().alias("_seq"), F.col("value").alias("line")))
@@ -40,8 +48,8 @@ def is_blank(line) -> F.Column:
 
 
 def source_of_path(path) -> F.Column:
-    """Registry name of a ``history/<source>/...`` path."""
-    return F.nullif(F.regexp_extract(path, r"^history/([^/]+)/", 1), F.lit(""))
+    """Registry name of a ``history/<source>/...`` path, below any folder."""
+    return F.nullif(F.regexp_extract(path, r"(?:^|/)history/([^/]+)/", 1), F.lit(""))
 
 
 def jsonl_lines(history_lines: DataFrame) -> DataFrame:
