@@ -1,12 +1,14 @@
 """Personal data in texts: exact patterns, and a classifier trained by weak supervision.
 
 E-mail addresses, IP addresses, card and phone numbers follow exact patterns
-and always count.  For other identifying strings (access tokens, keys, identity
-numbers) no pattern is exact.  Several labelers vote on each candidate: by its
-shape, by a gazetteer of words in front of it, and by its context.
-Expectation-maximisation estimates how reliable each labeler is from how their
-votes agree, without labelled data; its verdicts then train the classifier
-that decides.  Each text is read once; training reads only counts of vote
+and always count, and so do keys of a known format.  For other identifying
+strings (access tokens, passwords, identity numbers) no pattern is exact.
+Several labelers vote on each candidate: by its shape, by a gazetteer of words
+in front of it, and by its context.  Expectation-maximisation estimates how
+reliable each labeler is from how their votes on these candidates agree,
+without labelled data; its verdicts then train the classifier that decides.
+Exact matches take no part in this: they look unlike the rest, so that their
+votes would say nothing about it.  Each text is read once; training reads only counts of vote
 patterns, whose number the labelers bound.  All of it is Spark column work.
 """
 
@@ -38,17 +40,21 @@ PATTERNS = {
 BASE = ("email", "ip", "card", "phone")
 # A text without this cannot match.
 _NEEDS = {"email": "@", "phone": "+"}
+# Keys that their issuers mark with a fixed prefix.
+_KEY_FORMATS = ("^(?:A[KS]IA[A-Z0-9]{16}|gh[opsur]_[A-Za-z0-9]{36}|github_pat_[A-Za-z0-9_]{22,}|glpat-[A-Za-z0-9_-]{20,}"
+                "|AIza[A-Za-z0-9_-]{35}|xox[abprs]-[A-Za-z0-9-]{10,}|[rs]k_live_[A-Za-z0-9]{16,})$")
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
 # Labeler -> SQL over a candidate c (kind, value, before).  A labeler's place is its bit.
 LABELERS = {
-    "exact pattern": "c.kind <> 'secret'",
+    "exact pattern": f"c.kind <> 'secret' or c.value rlike '{_KEY_FORMATS}'",
     "random characters": "regexp_count(c.value, '[0-9][A-Za-z]|[A-Za-z][0-9]') >= 4",
     "long": "length(c.value) >= 20",
     "gazetteer": r"lower(c.before) rlike '(token|key|secret|passw|pwd|auth|bearer|credential|ssn|passport|iban|account"
                  r"|card|phone|mobile|tel|mail|call|contact)[a-z]*[^a-z0-9]*$'",
     "assigned": r"""c.before rlike '[=:][ ]?[\"\']?$'""",
 }
+_EXACT = 1  # the first labeler's bit
 _SHAPES = 4  # by share of digits
 _ROUNDS = 50
 
@@ -101,21 +107,29 @@ def candidates(docs: DataFrame) -> DataFrame:
 def reliabilities(votes: dict[tuple[int, bool], int]) -> tuple[dict[int, float], list[tuple[float, float]]]:
     """Estimate by expectation-maximisation how often each labeler votes for true and for false spans.
 
-    ``votes`` counts spans by (vote bits, known to be true).  Returns the
-    probability that a span is true, by its votes, and each labeler's two rates.
+    ``votes`` counts spans by (vote bits, known to be true); only the undecided
+    ones are used.  Returns the probability that such a span is true, by its
+    votes, and each labeler's two rates.  Where all have the same votes, there is
+    no agreement to learn from, and two votes make a span true.
     """
     places = range(len(LABELERS))
-    true = {bits: 0.9 if bits.bit_count() >= 2 else 0.1 for bits, _ in votes}
-    rates = []
+    undecided = {bits: count for (bits, known), count in votes.items() if not known}
+    true = {bits: 0.9 if bits.bit_count() >= 2 else 0.1 for bits in undecided}
+    rates = [(0.8, 0.2) for _ in places]
+    if len(undecided) < 2:
+        return true, rates
+    # A weak belief that labelers are better than chance.  It grows with the number of spans, or
+    # else one kind of true spans would be split off as false where no span is false.
+    belief = max(1.0, 0.02 * sum(undecided.values()))
     for _ in range(_ROUNDS):
         sums = [1.0, 1.0]
-        hits = [[0.8, 0.2] for _ in places]  # a weak belief that labelers are better than chance
-        for (bits, known), count in votes.items():
-            for side, part in enumerate((1.0, 0.0) if known else (true[bits], 1 - true[bits])):
+        hits = [[0.8 * belief, 0.2 * belief] for _ in places]
+        for bits, count in undecided.items():
+            for side, part in enumerate((true[bits], 1 - true[bits])):
                 sums[side] += count * part
                 for place in places:
                     hits[place][side] += count * part * (bits >> place & 1)
-        rates = [(hit[0] / sums[0], hit[1] / sums[1]) for hit in hits]
+        rates = [(hit[0] / (sums[0] - 1 + belief), hit[1] / (sums[1] - 1 + belief)) for hit in hits]
         for bits in true:
             odds = log(sums[0] / sums[1])
             for place, (yes, no) in enumerate(rates):
@@ -126,23 +140,22 @@ def reliabilities(votes: dict[tuple[int, bool], int]) -> tuple[dict[int, float],
 
 def train(found: DataFrame) -> str:
     """SQL over a span s that is true when the classifier takes it for personal data."""
-    spans = found.select(F.explode("spans").alias("s")).select("s.votes", "s.shape", (F.col("s.kind") != "secret").alias("known"))
-    # At most 2 ** labelers * shapes * 2 rows.
-    counts = {(r.votes, r.shape, r.known): r["count"] for r in spans.groupBy("votes", "shape", "known").count().collect()}
+    spans = found.select(F.explode("spans").alias("s")).select("s.votes", "s.shape").where(f"votes & {_EXACT} = 0")
+    # At most 2 ** labelers * shapes rows.
+    counts = {(r.votes, r.shape): r["count"] for r in spans.groupBy("votes", "shape").count().collect()}
     patterns: dict[tuple[int, bool], int] = {}
-    for (votes, _, known), count in counts.items():
-        patterns[votes, known] = patterns.get((votes, known), 0) + count
+    for (votes, _), count in counts.items():
+        patterns[votes, False] = patterns.get((votes, False), 0) + count
     true, _ = reliabilities(patterns)
     # Naive Bayes on what is left to decide, with the estimated truth as labels.
     features = [f"s.votes & {1 << place} <> 0" for place in range(len(LABELERS))] + [f"s.shape = {n}" for n in range(_SHAPES)]
     sums, hits = [1.0, 1.0], [[0.5, 0.5] for _ in features]
-    for (votes, shape, known), count in counts.items():
+    for (votes, shape), count in counts.items():
         present = [votes >> place & 1 for place in range(len(LABELERS))] + [shape == n for n in range(_SHAPES)]
         for side, part in enumerate((true[votes], 1 - true[votes])):
-            if not known:
-                sums[side] += count * part
-                for hit, value in zip(hits, present):
-                    hit[side] += count * part * value
+            sums[side] += count * part
+            for hit, value in zip(hits, present):
+                hit[side] += count * part * value
     terms = [f"{log(sums[0] / sums[1])!r}D"]
     for test, (yes, no) in zip(features, hits):
         there, absent = log(yes / sums[0]) - log(no / sums[1]), log(1 - yes / sums[0]) - log(1 - no / sums[1])
@@ -156,7 +169,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     A null or empty text has no spans.  Repeated rows and null ids stay.
     """
     found = materialize(candidates(docs), "pii")
-    kept = F.expr(f"filter(spans, s -> s.kind <> 'secret' or {train(found)})")
+    kept = F.expr(f"filter(spans, s -> s.votes & {_EXACT} <> 0 or {train(found)})")
     return found.select("doc_id", F.transform(kept, lambda s: F.struct(s["kind"], s["start"], s["end"])).alias("spans"))
 
 

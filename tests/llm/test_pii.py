@@ -61,6 +61,21 @@ def test_classifier_takes_secrets_and_leaves_product_names(spark):
     assert sum((len(r.spans) == 1) == bool(r.doc_id % 2) for r in found) >= 396
 
 
+def test_secrets_are_found_among_many_exact_spans(spark):
+    # Invented addresses, numbers, tokens, passwords and keys; every kind of secret must be found, alone and mixed.
+    rng = random.Random(4)
+    digest = lambda: hashlib.sha1(str(rng.random()).encode()).hexdigest()
+    exact = [f"write to u{i}@x.example or 10.0.0.{i % 250} or +1 555 000 {1000 + i} now" for i in range(300)]
+    tokens = [f'set token = "{digest()}" here' for _ in range(60)]
+    others = [f"the password={digest()[:18]} here" for _ in range(60)]
+    others += ["then AKIA" + "".join(rng.choice("ABCDEFGHJKLMNPQR2345") for _ in range(14)) + "7Q ends" for _ in range(60)]
+    for secrets in (tokens, tokens + others):
+        docs = spark.createDataFrame(list(enumerate(secrets + exact)), "doc_id long, text string")
+        found = {r.doc_id: [s.kind for s in r.spans] for r in pii.find_personal_data(docs).collect()}
+        assert [found[i] for i in range(len(secrets))] == [["secret"]] * len(secrets)
+        assert all(found[i] == ["email", "ip", "phone"] for i in range(len(secrets), len(found)))
+
+
 def test_reliable_labelers_are_told_from_noise():
     rng = random.Random(1)
     votes = {}
