@@ -6,12 +6,17 @@ level.  The container with most points is the article.  Siblings that score
 well or read like prose belong to it; a surrounding ``article`` or ``main``
 element names the whole article and wins over its parts.  Menus, headers,
 footers, sidebars, forms, adverts, notices and reader comments never count.
+
+Many names of such surroundings are ordinary words too ("discussion", "side
+effects").  Inside the article, an element with such a name is left out only if
+it also reads like boilerplate; a heading never is.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -22,7 +27,7 @@ from recordsmith.llm.text import read_table
 # A quoted value may hold ">".  The possessive repeats never look back.
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>])*+)>""", re.S)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 # Names that sites give to what surrounds an article; compared with whole parts of class, id and role.
 _ASIDE = frozenset(
     "ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion sidebar side aside menu "
@@ -30,6 +35,12 @@ _ASIDE = frozenset(
     "disqus respond replies reply discussion cookie cookies consent gdpr notice notices popup modal overlay newsletter "
     "subscribe subscription signup login share sharing social related recommended recommendations widget toolbar search "
     "complementary contentinfo dialog alert skip".split())
+# Those that hardly name anything else: as part of a class, or as a whole id, since ids are often made from titles.
+_CERTAIN = frozenset(
+    "ad ads advert adverts advertisement sponsored sidebar navbar breadcrumb breadcrumbs pagination pager masthead comment comments "
+    "comentarios disqus consent gdpr popup newsletter subscribe signup".split())
+_ROLES = frozenset("banner complementary contentinfo dialog menu menubar navigation search toolbar".split())
+_SENTENCE = re.compile(r"""[.!?…。！？؟।]["'”’»)\]]*(?:\s|\Z)|[。！？]""")
 _RAW = frozenset(("script", "style", "noscript", "template", "iframe", "textarea", "title", "svg", "math", "select", "button",
                   "object", "canvas", "audio", "video", "xmp", "noembed", "noframes"))
 _OUTSIDE = frozenset(("nav", "footer", "aside", "form", "menu", "dialog", "head"))
@@ -38,6 +49,8 @@ _INLINE = frozenset(
     "samp small span strike strong sub sup time tt u var wbr area source track param embed".split())
 _VOID = frozenset(("br", "hr"))
 _TEXT = frozenset(("p", "h1", "h2", "h3", "h4", "h5", "h6", "pre", "blockquote", "li", "dt", "dd", "td", "th", "figcaption"))
+_HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+_TABLE_PARTS = frozenset(("tr", "thead", "tbody", "tfoot", "caption"))
 # An opening tag on the left ends an open element on the right, up to the nearest container.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
            "th": {"td", "th"}, "option": {"option"}}
@@ -45,21 +58,37 @@ _SCOPES = frozenset(("ul", "ol", "dl", "table"))
 
 
 class Node:
-    __slots__ = ("tag", "parent", "outside", "score", "chars", "linked", "named")
+    __slots__ = ("tag", "parent", "outside", "score", "chars", "linked", "named", "doubt", "sentence")
 
-    def __init__(self, tag: str, parent: "Node | None", outside: bool):
+    def __init__(self, tag: str, parent: "Node | None", outside: bool, doubtful: bool = False):
         self.tag, self.parent, self.outside = tag, parent, outside
         self.score = self.chars = self.linked = 0.0
         self.named = tag in ("article", "main") or bool(parent and parent.named)
+        # The nearest element, from this one up, whose name may mean surroundings.
+        self.doubt = self if doubtful else parent and parent.doubt
+        self.sentence = False
+
+    def boilerplate(self) -> bool:
+        """Whether the content of an element with a doubtful name looks like surroundings: links, or hardly any prose."""
+        prose = self.sentence or self.chars - self.linked >= 80 or self.tag in _TEXT or self.tag in _TABLE_PARTS
+        return self.linked >= 0.5 * self.chars or not prose
 
 
-def _is_outside(tag: str, attributes: str, parent: Node) -> bool:
+def _place(tag: str, attributes: str, parent: Node) -> tuple[bool, bool]:
+    """Whether an element is certainly outside of the article, and whether its name leaves that in doubt."""
     if parent.outside or tag in _OUTSIDE or tag == "header" and not parent.named:
-        return True
-    if tag in ("body", "html", "article", "main") or "=" not in attributes:
-        return False
-    names = " ".join("".join(found) for found in _NAMES.findall(attributes)).lower()
-    return not _ASIDE.isdisjoint(re.split(r"[^a-z]+", names))
+        return True, False
+    if tag in ("body", "html", "article", "main") or tag in _HEADINGS or "=" not in attributes:
+        return False, False
+    doubtful = False
+    for kind, *values in _NAMES.findall(attributes):
+        kind, value = kind.lower(), "".join(values).lower()
+        parts = re.split(r"[^a-z]+", value)
+        if kind == "role" and value.strip() in _ROLES or not _CERTAIN.isdisjoint(
+                parts if kind == "class" else ["".join(parts)] if kind == "id" else []):
+            return True, False
+        doubtful = doubtful or not _ASIDE.isdisjoint(parts)
+    return False, doubtful
 
 
 def _blocks(page: str) -> list[tuple[Node, str, int]]:
@@ -112,7 +141,7 @@ def _blocks(page: str) -> list[tuple[Node, str, int]]:
                 if node.tag in ends:
                     here = node.parent
                 node = node.parent
-            here = Node(tag, here, _is_outside(tag, attributes, here))
+            here = Node(tag, here, *_place(tag, attributes, here))
     add(page[at:])
     end_block()
     return blocks
@@ -124,10 +153,31 @@ def _container(node: Node) -> Node:
     return node
 
 
+def _doubts(node: Node) -> Iterator[Node]:
+    """The elements around a block, itself included, whose names may mean surroundings."""
+    while doubt := node.doubt:
+        yield doubt
+        if not (node := doubt.parent):
+            return
+
+
 def main_text(page: str | None) -> str:
     """The article's blocks joined by single spaces; empty if the page has none."""
     blocks = _blocks(page) if page else []
     for node, text, linked in blocks:
+        sentence = linked < 0.5 * len(text) and bool(_SENTENCE.search(text)) if node.doubt else False
+        for doubt in _doubts(node):
+            doubt.chars += len(text)
+            doubt.linked += linked
+            doubt.sentence = doubt.sentence or sentence
+    left_out = {doubt for node, _, _ in blocks for doubt in _doubts(node) if doubt.boilerplate()}
+    blocks = [block for block in blocks if left_out.isdisjoint(_doubts(block[0]))]
+    for node, _, _ in blocks:
+        for doubt in _doubts(node):
+            doubt.chars = doubt.linked = 0.0
+    # Outside of an article element, doubtful parts cannot be the article, unless there is nothing else.
+    clear = [block for block in blocks if all(doubt.named for doubt in _doubts(block[0]))] or blocks
+    for node, text, linked in clear:
         points = (min(len(text) / 100, 3) + sum(map(text.count, ",،、，")) + 0.1) * (1 - linked / len(text))
         share, above = 1.0, _container(node)
         while above:
@@ -138,7 +188,7 @@ def main_text(page: str | None) -> str:
     if not blocks:
         return ""
     weigh = lambda node: node.score * (1 - node.linked / max(1, node.chars))
-    best = max((_container(node) for node, _, _ in blocks), key=weigh)
+    best = max((_container(node) for node, _, _ in clear), key=weigh)
     named = best
     while named and named.tag not in ("article", "main"):
         named = named.parent
@@ -150,7 +200,7 @@ def main_text(page: str | None) -> str:
             top = top.parent
         if top is best:
             return True
-        if not top or named:
+        if not top or named or node.doubt:
             return False
         prose = linked < 0.25 * len(text)
         return prose and (top.tag in _TEXT or weigh(top) >= 0.2 * weigh(best))

@@ -22,6 +22,13 @@ AROUND = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script
     ("<article><p title=O'Brien>Plain<!-- <p>hidden --> words</p><div class='share-tools'>Share</div><p>Last &nbsp; words",
      "Plain words Last words"),
     ("<article><table><tr><td>a<td>b<tr><td>c</table><pre> x\n y </pre></article>", "a b c x y"),
+    ("<article><h2 id='side-effects'>Side effects</h2><p>Few.</p><h2 id=related-work class=header>Related work</h2><p>Much.</p>"
+     "<section id='discussion'><h2>Discussion</h2><p>We agree.</p></section><div class='related'><a href=/x>Next. One.</a></div>"
+     "<table><tr class=header><th id=search>Search<th>Reply</table></article>",
+     "Side effects Few. Related work Much. Discussion We agree. Search Reply"),
+    ("<div><h2 id='side-effects'>Side effects</h2><p>Some, but few, and mild, as far as we know.</p><div id='discussion'><p>We agree."
+     "</p></div><div class=social>Follow us</div></div>",
+     "Side effects Some, but few, and mild, as far as we know. We agree."),
 ])
 def test_articles(article, text):
     assert main_text(AROUND % article).startswith(text) and (main_text(AROUND % article) == text or "Last" in text)
