@@ -2,8 +2,8 @@
 
 Every paragraph earns points for its length and its commas, discounted by how
 much of it is link text, and passes them to its ancestors, less with each
-level.  The container with most points is the article.  Siblings that score
-well or read like prose belong to it; a surrounding ``article`` or ``main``
+level.  The container with most points is the article.  Whatever reads like
+prose beside it belongs to it, however short; a surrounding ``article`` or ``main``
 element names the whole article and wins over its parts.  Menus, headers,
 footers, sidebars, forms, adverts, notices and reader comments never count.
 
@@ -194,16 +194,23 @@ def main_text(page: str | None) -> str:
         named = named.parent
     best = named or best
 
+    around, above = set(), best.parent
+    while above:
+        around.add(above)
+        above = above.parent
+
     def belongs(node: Node, text: str, linked: int) -> bool:
         top = node
-        while top and top is not best and top.parent is not best.parent:
+        while top is not best and top not in around and top.parent not in around:
             top = top.parent
         if top is best:
             return True
-        if not top or named or node.doubt:
+        if named or node.doubt:
             return False
-        prose = linked < 0.25 * len(text)
-        return prose and (top.tag in _TEXT or weigh(top) >= 0.2 * weigh(best))
+        if top in around or top.tag in _TEXT:
+            return linked < 0.25 * len(text)
+        # Among links, only sentences are prose.
+        return top.linked < 0.25 * top.chars or linked < 0.25 * len(text) and bool(_SENTENCE.search(text))
 
     return " ".join(text for node, text, linked in blocks if belongs(node, text, linked))
 

@@ -34,6 +34,14 @@ def test_articles(article, text):
     assert main_text(AROUND % article).startswith(text) and (main_text(AROUND % article) == text or "Last" in text)
 
 
+@pytest.mark.parametrize("parts", ["<div>%s</div><div>%s</div>", "<div><h2>A</h2><div>%s</div></div><div><h2>B</h2><div>%s</div></div>"])
+def test_short_part_beside_a_long_one_without_article_element(parts):
+    long = "".join(f"<p>Paragraph {i}, with words, and more words, and a comma, or two.</p>" for i in range(40))
+    found = main_text(AROUND % (parts % (long, "<p>That is all.</p>") + "<div><a href=/x>More</a> <a href=/y>Even more</a></div>"))
+    assert found.count("Paragraph") == 40 and found.endswith("That is all.")
+    assert ("A Paragraph" in found and "B That" in found) == ("<h2>" in parts)
+
+
 @pytest.mark.parametrize("page, text", [
     (None, ""), ("", ""), ("<html><body></body></html>", ""), ("just text", "just text"), ("<p", "<p"), ("a < b", "a < b"),
     ("<script>never closed", ""), ("<p>one</p>" * 3, "one one one"),
