@@ -11,19 +11,21 @@ A document's windows of an item's size (in words) are compared with the item:
    items within that radius.
 3. The weighted Jaccard similarity of the shingle sets decides exactly.
 
-A shingle weighs less the more items hold it, so stock phrases count little.
+A shingle weighs less the more different texts of the benchmark hold it, so
+stock phrases count little, and listing an item twice changes nothing.
 The benchmark travels with the tasks in groups of bounded size; a larger
 benchmark takes more passes over the documents.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from functools import reduce
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
@@ -41,14 +43,18 @@ _MATCHES = pa.list_(pa.struct([("item_id", pa.int64()), ("start_word", pa.int64(
 
 
 class Benchmark:
-    """Items by size in words, with their fingerprints' block index."""
+    """Items by size in words, with their fingerprints' block index.
 
-    def __init__(self, items: list[tuple[int, str]]):
+    ``shared`` has the weights of the shingles that several texts of the whole
+    benchmark hold; all others weigh 1.  So a match does not depend on which
+    items are held together.
+    """
+
+    def __init__(self, items: list[tuple[int, str]], shared: dict[int, float]):
         parsed = [(item_id, words) for item_id, text in items if (words := folded_words(text))]
         shingles = [np.unique(window_hashes(word_hashes(words))) for _, words in parsed]
-        held = Counter(h for own in shingles for h in own.tolist())
-        self.hashes = np.array(sorted(held), np.uint64)
-        self.weights = 1 / np.array([held[h] for h in self.hashes.tolist()], float)
+        self.hashes = np.unique(np.concatenate([np.fromiter(shared, np.uint64, len(shared)), *shingles]))
+        self.weights = np.array([shared.get(h, 1.0) for h in self.hashes.tolist()], float)
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[self.hashes & np.uint64(0xFFFFF)] = True
         self.sizes: dict[int, dict] = {}
@@ -65,7 +71,7 @@ class Benchmark:
             self.sizes[size] = {"items": group, "prints": prints, "index": index, "least": least}
 
     def weigh(self, hashes: np.ndarray) -> np.ndarray:
-        """Weights of shingles; those of no item weigh 1."""
+        """Weights of shingles; unknown ones weigh 1."""
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
         return np.where(self.hashes[at] == hashes, self.weights[at], 1.0)
 
@@ -124,16 +130,34 @@ class Benchmark:
                 for item, (score, start) in best.items()]
 
 
+def _word_sets(texts: pa.Array) -> pa.Array:
+    """One hash for all words of each text, and its shingles."""
+    rows = []
+    for text in texts:
+        words = folded_words(text.as_py())
+        rows.append({"words": xxhash.xxh64_intdigest(b" ".join(words)) - (1 << 63),
+                     "shingles": np.unique(window_hashes(word_hashes(words))).view(np.int64)})
+    return pa.array(rows, pa.struct([("words", pa.int64()), ("shingles", pa.list_(pa.int64()))]))
+
+
+def shared_weights(items: DataFrame) -> dict[int, float]:
+    """Weights of the shingles that more than one text holds: 1 / number of different texts."""
+    texts = items.select(F.arrow_udf(_word_sets, "words long, shingles array<long>")("text").alias("own")).select("own.*")
+    counts = texts.dropDuplicates(["words"]).select(F.explode("shingles").alias("shingle")).groupBy("shingle").count()
+    return {row[0] % (1 << 64): 1 / row[1] for row in counts.where("count > 1").collect()}
+
+
 def passages(text: Column, benchmark: DataFrame) -> Column:
     """Array of the benchmark passages in a text: item_id, start_word, n_words, similarity."""
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string").alias("text")).where(
         "text is not null")
     size = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     groups = 1 + size // GROUP_CHARACTERS
+    shared = shared_weights(items)
 
     def finder(group: int) -> Column:
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == group).collect()
-        held = Benchmark([tuple(row) for row in rows])
+        held = Benchmark([tuple(row) for row in rows], shared)
 
         def find(texts: pa.Array) -> pa.Array:
             return pa.array([held.matches(t.as_py()) if held.sizes else [] for t in texts], _MATCHES)
