@@ -13,14 +13,16 @@ A document's windows of an item's size (in words) are compared with the item:
 
 A shingle weighs less the more different texts of the benchmark hold it, so
 stock phrases count little, and listing an item twice changes nothing.
-The benchmark travels with the tasks in groups of bounded size; a larger
-benchmark takes more passes over the documents.
+The benchmark travels with the tasks in groups of bounded size, one at a time; a
+larger benchmark takes more passes over the documents, each stored before the
+next begins.  Only the weights of shared shingles go with every group.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 from itertools import combinations
 
 import numpy as np
@@ -30,6 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from recordsmith.llm.text import SHINGLE_WORDS, folded_words, read_table, window_hashes, word_hashes
+from recordsmith.session import materialize
 
 SIMILARITY = 0.8
 RADIUS = 23
@@ -147,24 +150,27 @@ def shared_weights(items: DataFrame) -> dict[int, float]:
     return {row[0] % (1 << 64): 1 / row[1] for row in counts.where("count > 1").collect()}
 
 
-def passages(text: Column, benchmark: DataFrame) -> Column:
-    """Array of the benchmark passages in a text: item_id, start_word, n_words, similarity."""
+def _finders(benchmark: DataFrame) -> list[Callable[[Column], Column]]:
+    """For each group of items, a function that reads the group and finds its passages in a text.
+
+    The result is an array of item_id, start_word, n_words, similarity.
+    """
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string").alias("text")).where(
         "text is not null")
     size = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     groups = 1 + size // GROUP_CHARACTERS
     shared = shared_weights(items)
 
-    def finder(group: int) -> Column:
+    def finder(group: int, text: Column) -> Column:
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == group).collect()
         held = Benchmark([tuple(row) for row in rows], shared)
 
         def find(texts: pa.Array) -> pa.Array:
             return pa.array([held.matches(t.as_py()) if held.sizes else [] for t in texts], _MATCHES)
 
-        return F.arrow_udf(find, ArrayType(_MATCH))(text)
+        return F.arrow_udf(find, ArrayType(_MATCH))(text.cast("string"))
 
-    return reduce(F.concat, map(finder, range(groups)))
+    return [partial(finder, group) for group in range(groups)]
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -173,13 +179,20 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Null and wordless texts, on either side, match nothing.  Null ids are kept;
     repeated rows give repeated matches.
     """
-    return docs.select("doc_id", F.explode(passages(F.col("text").cast("string"), benchmark)).alias("match")).select(
-        "doc_id", "match.*")
+    def matches(find: Callable[[Column], Column]) -> DataFrame:
+        return docs.select("doc_id", F.explode(find(F.col("text"))).alias("match")).select("doc_id", "match.*")
+
+    *others, last = _finders(benchmark)
+    stored = [materialize(matches(find), "passages") for find in others]
+    return reduce(DataFrame.unionAll, [*stored, matches(last)])
 
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark passage."""
-    return docs.where(F.size(passages(F.col("text").cast("string"), benchmark)) == 0)
+    *others, last = _finders(benchmark)
+    for find in others:
+        docs = materialize(docs.where(F.size(find(F.col("text"))) == 0), "clean")
+    return docs.where(F.size(last(F.col("text"))) == 0)
 
 
 def decontamination_job(spark: SparkSession, folder: str) -> DataFrame:
