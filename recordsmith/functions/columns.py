@@ -19,6 +19,11 @@ def collapse_ws(c: Column) -> Column:
     return trim_text(F.regexp_replace(c, r"[ \t\n\r\f]+", " "))
 
 
+def squeeze(c: Column) -> Column:
+    """Every run of white space as one space, none at the ends; null when nothing is left."""
+    return blank_to_null(F.trim(F.regexp_replace(c, f"{_JS_WS}+", " ")))
+
+
 def blank_to_null(c: Column) -> Column:
     """Listing policy: absent or blank values become null."""
     return F.nullif(c, F.lit(""))

@@ -35,13 +35,22 @@ PAGE_TYPE = _s(
     ("next_enabled", BooleanType()),
     ("card_count", IntegerType()),
     ("card", _s(("pairs", ArrayType(_s(("label", StringType()), ("value", StringType())))))),
+    ("error", StringType()),
 )
 _ARROW_TYPE = to_arrow_type(PAGE_TYPE)
 
 
-def _parse_batch(html: pa.Array) -> pa.Array:
+def _features(html: str | None) -> dict | None:
+    """What a page holds; one that cannot be parsed holds nothing and says why, so that the others are still read."""
     from recordsmith.functions.html import page_features
-    return pa.array([page_features(h) for h in html.to_pylist()], type=_ARROW_TYPE)
+    try:
+        return page_features(html)
+    except Exception as error:
+        return {"no_results": False, "next_enabled": False, "card_count": 0, "error": f"{type(error).__name__}: {error}"[:200]}
+
+
+def _parse_batch(html: pa.Array) -> pa.Array:
+    return pa.array(map(_features, html.to_pylist()), type=_ARROW_TYPE)
 
 
 _parse_udf = F.arrow_udf(_parse_batch, PAGE_TYPE)

@@ -174,6 +174,7 @@ class ProfileRun:
                              .where(F.col("licenseNumber") != ""))
             seen = seen.unionByName(progress_keys)
         self.seen = seen
+        self.saved = progress
         listing = materialize(listing_pages(captures, registries, "cards"), "listing_pages")
         details = materialize(detail_pages(captures, registries, "cards"), "detail_pages")
         self.pages = materialize(cards_pages_read(captures, registries, progress, limit, listing),
@@ -206,7 +207,14 @@ class ProfileRun:
             "has_next", "streak")
 
     def running_progress(self) -> DataFrame:
-        return pg.running_progress(materialize(self.page_stats(), "page_stats"))
+        """Progress after each page read; it goes on from what was saved for the search."""
+        running = pg.running_progress(materialize(self.page_stats(), "page_stats"))
+        if self.saved is None:
+            return running
+        saved = self.saved.select(*SEARCH_KEY, F.col("lastPage").alias("_page"), F.col("totalRecords").alias("_records"))
+        return (running.join(saved, SEARCH_KEY, "left")
+                .withColumn("totalRecords", F.col("totalRecords") + F.coalesce("_records", F.lit(0)))
+                .withColumn("lastPage", F.greatest("lastPage", "_page")).drop("_page", "_records"))
 
     def write_progress(self) -> DataFrame:
         """Progress to save after each page read: last good page, records so far, keys seen."""

@@ -40,7 +40,7 @@ def test_listing_runs_add_each_key_once(spark, scheme):
     assert history() == ["000002"]
     assert run(later, "two") == ["000003"]
     assert history() == ["000002", "000003"]
-    assert [line[:17] for line in _lines(f"{folder}/jsonl/two")] == ['{"fullName":"Cy",']
+    assert [line[:17] for line in _lines(f"{folder}/jsonl/source={SRC}/batch=two")] == ['{"fullName":"Cy",']
     assert [line[:8] for line in _lines(f"{folder}/csv/two")] == ["fullName", '"Cy","00']
 
 
@@ -58,7 +58,7 @@ def test_profile_run_stores_records_rejects_and_progress(spark):
     assert {(r.row_idx, r.reason) for r in rejects} == {(1, "no_card"), (2, "no_detail")}
     progress = spark.read.parquet(f"{out}/progress").orderBy("batch").collect()
     assert [(r.lastPage, r.totalRecords, r.seen_keys) for r in progress] == [(1, 1, 1), (1, 0, 1)]
-    assert len(_lines(f"{out}/jsonl/one")) == 1 and len(_lines(f"{out}/csv/one")) == 2
+    assert len(_lines(f"{out}/jsonl/source={SRC}/batch=one")) == 1 and len(_lines(f"{out}/csv/one")) == 2
 
 
 def test_invalid_captures_are_stored_apart(spark):
@@ -80,3 +80,28 @@ def test_snapshot_keeps_newest_values_and_first_run(spark):
     new = reports.merge_snapshot(spark, old, latest(2, "Lapsed", "000001", "000003"), f"{out}/v2")
     assert sorted((r.licenseNumber, r.licenseStatus, r.first_run, r.last_run) for r in new.collect()) == [
         ("000001", "Lapsed", 1, 2), ("000002", "Active", 1, 1), ("000003", "Lapsed", 2, 2)]
+
+
+def test_each_source_has_its_own_export(spark):
+    out = tempfile.mkdtemp(prefix="recordsmith-runs-")
+    reg, stored = registries_df(spark, [("a.example", "grid"), ("b.example", "grid")]), lines_df(spark, [("x.jsonl", 1, "{}")])
+    for name, number in (("one", "1"), ("two", "2")):
+        rows = [capture(source=source, html=grid_page([listing_row("Ann", number)])) for source in ("a.example", "b.example")]
+        listings.run_listing_ingest(spark, captures_df(spark, rows), reg, stored, f"{out}/history", out, name)
+    for source in ("a.example", "b.example"):
+        export = spark.read.json(f"{out}/jsonl/source={source}").collect()
+        assert sorted((r.sourceUrl, r.licenseNumber) for r in export) == [(source, "1"), (source, "2")]
+
+
+@pytest.mark.parametrize("html, new_cards, want", [(None, 0, (7, 42)), (action_page(3), 3, (9, 45))])
+def test_restart_goes_on_from_saved_progress(spark, html, new_cards, want):
+    out = tempfile.mkdtemp(prefix="recordsmith-runs-")
+    page_no = 9 if new_cards else 8
+    rows = [capture(source=SRC, page_no=page_no, html=html)] + [
+        capture(source=SRC, page_no=page_no, kind="detail", row_idx=i, html=card_page(f"{i}")) for i in range(new_cards)]
+    doc = '{"lastPage": 7, "totalRecords": 42, "seenLicenses": ["x"]}'
+    saved = spark.createDataFrame([(f"progress/{SRC}.json", SRC, "", None, doc)],
+                                  "file_path string, source string, search_key string, saved_at timestamp, doc string")
+    profiles.run_profile_ingest(spark, captures_df(spark, rows), registries_df(spark, [(SRC, "cards")]),
+                                lines_df(spark, [("x.jsonl", 1, "{}")]), f"{out}/history", out, "one", saved)
+    assert [(r.lastPage, r.totalRecords) for r in spark.read.parquet(f"{out}/progress").collect()] == [want]
