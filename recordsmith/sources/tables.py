@@ -25,6 +25,11 @@ def read_captures(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "captures", schemas.CAPTURES)
 
 
+def read_rechecks(spark: SparkSession, root: str) -> DataFrame:
+    """Detail pages of known licensees that were opened again after the last run; same columns as captures."""
+    return read_table(spark, root, "rechecks", schemas.CAPTURES)
+
+
 def read_registries(spark: SparkSession, root: str) -> DataFrame:
     """One row per registry (source) with its layout and search configuration."""
     return read_table(spark, root, "registries", schemas.REGISTRIES)
