@@ -1,6 +1,6 @@
 """Token counts of parts of documents, from one encoding of the whole document.
 
-Encoding parts apart would give other tokens at their edges.  So each document
+Encoding sections apart would give other tokens at their edges.  So each document
 is encoded once, and its tokens' character spans are joined with the spans of
 its sections.  A token that lies across a boundary counts for the section that
 holds most of its characters, and for the earlier one of equals.  Tokens that
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,17 +19,47 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from tokenizers import Tokenizer
 
 from recordsmith.llm.text import read_table
-from recordsmith.llm.tokens import definition, tokenizer_path
-
-_made: dict[str, Tokenizer] = {}
-
-
-def _tokenizer(source: str) -> Tokenizer:
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    if source not in _made:
-        _made[source] = Tokenizer.from_str(source)
-        _made[source].encode_special_tokens = True
-    return _made[source]
+from recordsmith.llm.tokens import PART, definition, tokenizer_path
+
+_MOST_PARTS = 1_000_000
+
+class _Spans:
+    """Character spans of a text's tokens; a worker process remembers those of the parts between spaces."""
+    _made: dict[str, _Spans] = {}
+
+    def __new__(cls, definition: str) -> _Spans:
+        if definition not in cls._made:
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            cls._made[definition] = super().__new__(cls)
+            cls._made[definition].tokenizer, cls._made[definition].known = Tokenizer.from_str(definition), {}
+        return cls._made[definition]
+
+    def of(self, text: str) -> np.ndarray:
+        first, *parts = PART.split(text)
+        known = self.known
+        if len(known) > _MOST_PARTS:
+            known.clear()
+        if new := list(set(parts).difference(known)):
+            # One encoding for all of them; a token belongs to the part that it starts in.
+            spans, starts = self._encode(" " + " ".join(new)), _starts(new)
+            bounds = np.searchsorted(spans[:, 0], starts)
+            spans = (spans - np.repeat(starts, np.diff(bounds, append=len(spans)))[:, None]).astype(np.int32).tobytes()
+            ends = [*(bounds * 8).tolist(), len(spans)]
+            known.update(zip(new, map(spans.__getitem__, map(slice, ends, ends[1:]))))
+        pieces = list(map(known.__getitem__, parts))
+        tokens = np.fromiter(map(len, pieces), np.int64, len(pieces)) // 8
+        spans = np.frombuffer(b"".join(pieces), np.int32).reshape(-1, 2)
+        return np.concatenate([self._encode(first), spans + np.repeat(len(first) + _starts(parts), tokens)[:, None]])
+
+    def _encode(self, text: str) -> np.ndarray:
+        offsets = self.tokenizer.encode(text, add_special_tokens=False).offsets if text else []
+        return np.fromiter(chain.from_iterable(offsets), np.int64, 2 * len(offsets)).reshape(-1, 2)
+
+
+def _starts(parts: list[str]) -> np.ndarray:
+    """Where each part starts, with the space before it, when all follow each other."""
+    lengths = np.fromiter(map(len, parts), np.int64, len(parts)) + 1
+    return np.cumsum(lengths) - lengths
 
 
 def allocate(spans: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -61,14 +92,13 @@ def section_tokens(docs: DataFrame, lengths: Column, tokenizer: str) -> DataFram
     source = definition(tokenizer)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _tokenizer(source)
+        encoder = _Spans(source)
         for batch in batches:
             columns = [[], [], [], [], []]
             for doc_id, text, lengths in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
                 ends = np.minimum(np.cumsum(np.array(lengths.as_py() or [], np.int64)), len(text))
                 starts = np.r_[0, ends[:-1]] if len(ends) else ends
-                spans = np.array(encoder.encode(text, add_special_tokens=False).offsets, np.int64).reshape(-1, 2)
-                counts = np.bincount(allocate(spans, starts, ends) + 1, minlength=len(ends) + 1)
+                counts = np.bincount(allocate(encoder.of(text), starts, ends) + 1, minlength=len(ends) + 1)
                 sections = np.arange(-1 if counts[0] else 0, len(ends))
                 for column, values in zip(columns, (
                         [doc_id] * len(sections), sections, np.r_[0, starts][sections + 1],

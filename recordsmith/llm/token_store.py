@@ -98,8 +98,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_I
             return pa.RecordBatch.from_pylist([row], schema=_SEGMENT)
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.frombuffer(encoder.encode(text.as_py()) + end_id.to_bytes(4, "little"), "<u4")
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode_all(text.as_py() for text in batch.column(1))):
+                ids = np.frombuffer(ids + end_id.to_bytes(4, "little"), "<u4")
                 doc_ids.append(None if doc_id == NO_ID else doc_id)
                 pieces.append(ids.astype(f"<u{width}").tobytes())
                 held += len(ids)

@@ -4,15 +4,21 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from array import array
+from collections.abc import Iterable, Iterator
 
+import numpy as np
 from tokenizers import Tokenizer
 
 # A byte-level or word-level pre-tokenizer never joins what lies on both sides
 # of such a space: it opens a new piece.  So the ids of a text are the ids of
 # its parts, and a part that was seen before needs no second encoding.
-_PART = re.compile(r" (?=\S)")
-_MOST_PARTS = 1_200_000
+PART = re.compile(r" (?=\S)")
+_MOST_PARTS = 1_000_000
+# Texts are split and their new parts encoded together, so many characters at a time.
+_TOGETHER = 1_000_000
+_RUN = 2000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -20,36 +26,87 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-_made: dict[str, tuple[Tokenizer, dict[str, bytes]]] = {}
-
-
 class Encoder:
-    """Encodes whole texts; a worker process remembers the ids of the parts between spaces."""
+    """Encodes whole texts; a worker process remembers the ids of the parts between spaces.
 
-    def __init__(self, definition: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        if definition not in _made:
-            tokenizer = Tokenizer.from_str(definition)
-            tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-            _made[definition] = tokenizer, {}
-        self.tokenizer, self.known = _made[definition]
+    Most new parts are a word with or without marks behind it, which are a piece
+    of their own.  Their distinct words are encoded in long runs, which costs far
+    less than one by one; the vocabulary tells where each word's ids begin or end.
+    """
+    _made: dict[str, Encoder] = {}
+
+    def __new__(cls, definition: str) -> Encoder:
+        if definition not in cls._made:
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            self = cls._made[definition] = super().__new__(cls)
+            self.tokenizer = tokenizer = Tokenizer.from_str(definition)
+            self.known, self.words, self.marks = {}, {}, {}
+            self.lowers = bool(tokenizer.normalizer) and tokenizer.normalizer.normalize_str("A") == "a"
+            suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+            # With marked ends of words, white space only separates them; else it belongs to the word behind it.
+            self.marks_ends = bool(suffix)
+            self.edges = np.zeros(max(tokenizer.get_vocab().values()) + 1, bool)
+            self.edges[[i for token, i in tokenizer.get_vocab().items()
+                        if (token.endswith(suffix) if suffix else token.startswith("\u0120"))]] = True
+        return cls._made[definition]
 
     def encode(self, text: str | None) -> bytes:
         """The ids as little-endian unsigned 32-bit integers; none for a null text."""
-        if not text:
-            return b""
-        first, *parts = _PART.split(text)
-        known = self.known
-        new = [part for part in set(parts) if part not in known]
-        if new:
-            if len(known) > _MOST_PARTS:
-                known.clear()
-                new = list(set(parts))
-            encoded = self.tokenizer.encode_batch_fast([" " + part for part in new], add_special_tokens=False)
-            for part, found in zip(new, encoded):
-                known[part] = array("I", found.ids).tobytes()
-        head = self.tokenizer.encode(first, add_special_tokens=False).ids if first else []
-        return array("I", head).tobytes() + b"".join(map(known.__getitem__, parts))
+        return next(self.encode_all([text]))
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """``encode`` for each text, in order."""
+        held, size = [], 0
+        for text in texts:
+            held.append(["", *(text or "").replace("\n", " ").split(" ")] if self.marks_ends else PART.split(text or ""))
+            size += len(text or "")
+            if size >= _TOGETHER:
+                yield from self._encode(held)
+                held, size = [], 0
+        yield from self._encode(held)
+
+    def _encode(self, texts: list[list[str]]) -> Iterator[bytes]:
+        parts = {part for text in texts for part in text[1:]}
+        if new := parts.difference(self.known):
+            if len(self.known) > _MOST_PARTS:
+                self.known.clear()
+                self.words.clear()
+                self.marks.clear()
+                new = parts
+            self._learn(new)
+        for first, *rest in texts:
+            head = self.tokenizer.encode(first, add_special_tokens=False).ids if first else []
+            yield array("I", head).tobytes() + b"".join(map(self.known.__getitem__, rest))
+
+    def _each(self, texts: list[str]) -> Iterator[bytes]:
+        for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+            yield array("I", found.ids).tobytes()
+
+    def _learn(self, parts: Iterable[str]) -> None:
+        simple, others = {}, []
+        for part in parts:
+            word = part.rstrip(string.punctuation)
+            if word.isalpha():
+                simple[part] = word.lower() if self.lowers and word.isascii() else word, part[len(word):]
+            else:
+                others.append(part)
+        self.known.update(zip(others, self._each([" " + part for part in others])))
+        new = list({word for word, _ in simple.values()}.difference(self.words))
+        for at in range(0, len(new), _RUN):
+            run = new[at:at + _RUN]
+            ids = np.array(self.tokenizer.encode_batch_fast(
+                [" " + " ".join(run)], add_special_tokens=False)[0].ids, np.uint32)
+            edges = np.flatnonzero(self.edges[ids])
+            bounds = np.append(0, edges + 1) if self.marks_ends else np.append(edges, len(ids))
+            # A letter that becomes several pieces shows as an edge too many: then each word is encoded by itself.
+            exact = len(edges) == len(run) and bounds[0] == 0 and bounds[-1] == len(ids)
+            whole, ends = ids.tobytes(), (bounds * 4).tolist()
+            self.words.update(zip(run, map(whole.__getitem__, map(slice, ends, ends[1:])) if exact
+                                  else self._each([" " + word for word in run])))
+        words, marks = self.words, self.marks
+        new = list({mark for _, mark in simple.values()}.difference(marks))
+        marks.update(zip(new, self._each(new)))
+        self.known.update((part, words[word] + marks[mark]) for part, (word, mark) in simple.items())
 
 
 def definition(path: str) -> str:

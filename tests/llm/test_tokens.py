@@ -23,7 +23,6 @@ TEXTS = [
 
 def whole(name):
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -31,6 +30,8 @@ def whole(name):
 def test_parts_encode_like_the_whole_text(name):
     rng, encode = random.Random(5), whole(name)
     texts = TEXTS + ["".join(rng.choice(" \n\t ́ab.'s1é") for _ in range(rng.randrange(40))) for _ in range(3000)]
+    # Letters that change case, join or fall apart when texts are normalised, in words of their own.
+    texts += ["İstanbul ΑΣ ẞ ŉ ǆ ﬁn Kelvin e\u0301te\u0301", "don't DON'T. end's'", "a_b c__ (d) e-f.### g!?", "ab\ncd.\n\nEf \nG"]
     encoder = Encoder(definition(tokenizer_path(name)))
     for text in texts:
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == encode(text), repr(text)
