@@ -9,7 +9,9 @@ footers, sidebars, forms, adverts, notices and reader comments never count.
 
 Many names of such surroundings are ordinary words too ("discussion", "side
 effects").  Inside the article, an element with such a name is left out only if
-it also reads like boilerplate; a heading never is.
+it also reads like boilerplate; a heading never is.  A form, or an element with a
+plain name of surroundings, may also be a frame around the whole page.  What it
+holds tells: an article of its own, or (for a form) most of the page's text.
 """
 
 from __future__ import annotations
@@ -38,12 +40,14 @@ _ASIDE = frozenset(
 # Those that hardly name anything else: as part of a class, or as a whole id, since ids are often made from titles.
 _CERTAIN = frozenset(
     "ad ads advert adverts advertisement sponsored sidebar navbar breadcrumb breadcrumbs pagination pager masthead comment comments "
-    "comentarios disqus consent gdpr popup newsletter subscribe signup".split())
+    "comentarios disqus consent gdpr popup newsletter subscribe signup promo promotion".split())
+# Beside one of those in a class, these say how a page is laid out: "no-sidebar", "comments-open".
+_STATES = frozenset("no not none has have with without is are open closed enabled disabled layout".split())
 _ROLES = frozenset("banner complementary contentinfo dialog menu menubar navigation search toolbar".split())
 _SENTENCE = re.compile(r"""[.!?…。！？؟।]["'”’»)\]]*(?:\s|\Z)|[。！？]""")
 _RAW = frozenset(("script", "style", "noscript", "template", "iframe", "textarea", "title", "svg", "math", "select", "button",
                   "object", "canvas", "audio", "video", "xmp", "noembed", "noframes"))
-_OUTSIDE = frozenset(("nav", "footer", "aside", "form", "menu", "dialog", "head"))
+_OUTSIDE = frozenset(("nav", "footer", "aside", "menu", "dialog", "head"))
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark meta link base nobr q rp rt ruby s "
     "samp small span strike strong sub sup time tt u var wbr area source track param embed".split())
@@ -58,15 +62,28 @@ _SCOPES = frozenset(("ul", "ol", "dl", "table"))
 
 
 class Node:
-    __slots__ = ("tag", "parent", "outside", "score", "chars", "linked", "named", "doubt", "sentence")
+    __slots__ = ("tag", "parent", "outside", "score", "chars", "linked", "named", "doubt", "sentence", "frame", "held",
+                 "holds_article")
 
-    def __init__(self, tag: str, parent: "Node | None", outside: bool, doubtful: bool = False):
+    def __init__(self, tag: str, parent: "Node | None", outside: bool, doubtful: bool = False, suspect: bool = False):
         self.tag, self.parent, self.outside = tag, parent, outside
         self.score = self.chars = self.linked = 0.0
         self.named = tag in ("article", "main") or bool(parent and parent.named)
         # The nearest element, from this one up, whose name may mean surroundings.
         self.doubt = self if doubtful else parent and parent.doubt
         self.sentence = False
+        # The nearest element, from this one up, that is either a frame around the page or surroundings.
+        self.frame = self if suspect else parent and parent.frame
+        self.held, self.holds_article = 0, False
+        if tag in ("article", "main") and not suspect:
+            for frame in self.frames():
+                frame.holds_article = True
+
+    def frames(self) -> "Iterator[Node]":
+        frame = self.frame
+        while frame:
+            yield frame
+            frame = frame.parent and frame.parent.frame
 
     def boilerplate(self) -> bool:
         """Whether the content of an element with a doubtful name looks like surroundings: links, or hardly any prose."""
@@ -74,21 +91,35 @@ class Node:
         return self.linked >= 0.5 * self.chars or not prose
 
 
-def _place(tag: str, attributes: str, parent: Node) -> tuple[bool, bool]:
-    """Whether an element is certainly outside of the article, and whether its name leaves that in doubt."""
+def _place(tag: str, attributes: str, parent: Node) -> tuple[bool, bool, bool]:
+    """Whether an element is outside of the article, has a name that leaves that in doubt, or must be judged by what it holds."""
     if parent.outside or tag in _OUTSIDE or tag == "header" and not parent.named:
-        return True, False
-    if tag in ("body", "html", "article", "main") or tag in _HEADINGS or "=" not in attributes:
-        return False, False
-    doubtful = False
-    for kind, *values in _NAMES.findall(attributes):
+        return True, False, False
+    if tag in ("body", "html", "main") or tag in _HEADINGS:
+        return False, False, False
+    doubtful, suspect = False, tag == "form"
+    for kind, *values in _NAMES.findall(attributes) if "=" in attributes else ():
         kind, value = kind.lower(), "".join(values).lower()
-        parts = re.split(r"[^a-z]+", value)
-        if kind == "role" and value.strip() in _ROLES or not _CERTAIN.isdisjoint(
-                parts if kind == "class" else ["".join(parts)] if kind == "id" else []):
-            return True, False
-        doubtful = doubtful or not _ASIDE.isdisjoint(parts)
-    return False, doubtful
+        if kind == "role" and value.strip() in _ROLES:
+            return True, False, False
+        for name in value.split():
+            parts = [part for part in re.split(r"[^a-z]+", name) if part]
+            if not _STATES.isdisjoint(parts):
+                continue
+            certain = parts if kind == "class" else ["".join(parts)] if kind == "id" else []
+            # Two such words and no other name surroundings as well: "cookie-notice".
+            suspect = suspect or not _CERTAIN.isdisjoint(certain) or len(parts) > 1 and _ASIDE.issuperset(parts)
+            doubtful = doubtful or not _ASIDE.isdisjoint(parts)
+    if tag == "article":
+        return False, False, suspect
+    return False, doubtful and not suspect, suspect
+
+
+def _is_surrounding(frame: Node, total: int) -> bool:
+    """Whether an element with a name of surroundings is no frame around the page; ``total`` is the page's text."""
+    if frame.parent.named:
+        return True
+    return not frame.holds_article and (frame.tag != "form" or frame.held < 0.5 * total)
 
 
 def _blocks(page: str) -> list[tuple[Node, str, int]]:
@@ -101,6 +132,8 @@ def _blocks(page: str) -> list[tuple[Node, str, int]]:
         if parts and not here.outside:
             if text := " ".join(html.unescape("".join(parts)).split()):
                 blocks.append((here, text, min(linked, len(text))))
+                for frame in here.frames():
+                    frame.held += len(text)
         parts, linked = [], 0
 
     def add(text: str) -> None:
@@ -144,7 +177,9 @@ def _blocks(page: str) -> list[tuple[Node, str, int]]:
             here = Node(tag, here, *_place(tag, attributes, here))
     add(page[at:])
     end_block()
-    return blocks
+    total = sum(len(text) for _, text, _ in blocks)
+    surroundings = {frame for node, _, _ in blocks for frame in node.frames() if _is_surrounding(frame, total)}
+    return [block for block in blocks if surroundings.isdisjoint(block[0].frames())] if surroundings else blocks
 
 
 def _container(node: Node) -> Node:

@@ -42,6 +42,30 @@ def test_short_part_beside_a_long_one_without_article_element(parts):
     assert ("A Paragraph" in found and "B That" in found) == ("<h2>" in parts)
 
 
+PROSE = "<h1>On tides</h1><p>The sea rises, and falls, twice a day.</p><p>Nobody minds.</p>"
+
+
+@pytest.mark.parametrize("frame", [
+    "<form id='aspnetForm' method=post>%s</form>", "<div class='content no-sidebar'>%s</div>", "<div class='wrap has-sidebar'>%s</div>",
+    "<div class='post comments-open'>%s</div>", "<div class='ads-page'><main>%s</main></div>"])
+@pytest.mark.parametrize("article", ["%s", "<article>%s</article>", "<div class=text>%s</div>"])
+def test_frames_around_the_page(frame, article):
+    """Page frames whose tag or class could also name surroundings (invented pages)."""
+    menu = "<nav><a href=/>Home</a></nav><div id=sidebar><p>Also read this, and that.</p></div>"
+    page = "<body>" + frame % (menu + article % PROSE + "<form><p>Search, please.</p></form>") + "<footer>Imprint</footer>"
+    assert main_text(page) == "On tides The sea rises, and falls, twice a day. Nobody minds."
+
+
+@pytest.mark.parametrize("extra", [
+    "<div class='cookie-notice'><p>We use cookies. Please accept them to go on reading, or leave, as you like.</p></div>",
+    "<div id='cookie-banner'><p>We use cookies. Please accept them to go on reading, or leave, as you like.</p></div>",
+    "<div class='box promo'><p>Only today: our book, with all, really all, of the tides. Buy it now.</p></div>",
+    "<div id=comments><ol><li><article class='comment-body'><p>I was there, and it was low, not high. Truly.</p></article></ol></div>"])
+@pytest.mark.parametrize("article", ["<article>%s%s</article>", "<article>%s</article>%s", "<div>%s</div>%s"])
+def test_notices_adverts_and_comments_that_read_like_prose(extra, article):
+    assert main_text("<body>" + article % (PROSE, extra)) == "On tides The sea rises, and falls, twice a day. Nobody minds."
+
+
 @pytest.mark.parametrize("page, text", [
     (None, ""), ("", ""), ("<html><body></body></html>", ""), ("just text", "just text"), ("<p", "<p"), ("a < b", "a < b"),
     ("<script>never closed", ""), ("<p>one</p>" * 3, "one one one"),
