@@ -3,8 +3,9 @@
 E-mail addresses, IP addresses, card and phone numbers follow exact patterns
 and always count, and so do keys of a known format.  For other identifying
 strings (access tokens, passwords, identity numbers) no pattern is exact.
-Several labelers vote on each candidate: by its shape, by a gazetteer of words
-in front of it, and by its context.  Expectation-maximisation estimates how
+Several labelers vote on each candidate: by its shape, by gazetteers of words
+in front of it, and by its context.  One of them votes against: a string that the
+text calls a commit, a row or an order is an identifier, but no secret.  Expectation-maximisation estimates how
 reliable each labeler is from how their votes on these candidates agree,
 without labelled data; its verdicts then train the classifier that decides.
 Exact matches take no part in this: they look unlike the rest, so that their
@@ -49,11 +50,16 @@ _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 LABELERS = {
     "exact pattern": f"c.kind <> 'secret' or c.value rlike '{_KEY_FORMATS}'",
     "random characters": "regexp_count(c.value, '[0-9][A-Za-z]|[A-Za-z][0-9]') >= 4",
-    "long": "length(c.value) >= 20",
     "gazetteer": r"lower(c.before) rlike '(token|key|secret|passw|pwd|auth|bearer|credential|ssn|passport|iban|account"
                  r"|card|phone|mobile|tel|mail|call|contact)[a-z]*[^a-z0-9]*$'",
     "assigned": r"""c.before rlike '[=:][ ]?[\"\']?$'""",
+    "identifier": r"lower(c.before) rlike '(^|[^a-z])(commit|revision|version|build|release|row|record|entry|order|invoice|ticket|case"
+                  r"|batch|job|file|document|page|object|image|item|article|product|model|part|node|request|message|checksum|hash"
+                  r"|digest|sha1|sha256|md5|uuid|guid|id|number)s?[^a-z0-9]*$'",
 }
+_AGAINST = 1 << list(LABELERS).index("identifier")
+# Assumed before any agreement is seen: how often a labeler votes for a true and for a false span.
+_RATES = [(0.05, 0.5) if 1 << place == _AGAINST else (0.8, 0.2) for place in range(len(LABELERS))]
 _EXACT = 1  # the first labeler's bit
 _SHAPES = 4  # by share of digits
 _ROUNDS = 50
@@ -110,12 +116,12 @@ def reliabilities(votes: dict[tuple[int, bool], int]) -> tuple[dict[int, float],
     ``votes`` counts spans by (vote bits, known to be true); only the undecided
     ones are used.  Returns the probability that such a span is true, by its
     votes, and each labeler's two rates.  Where all have the same votes, there is
-    no agreement to learn from, and two votes make a span true.
+    no agreement to learn from, and two votes without one against make a span true.
     """
     places = range(len(LABELERS))
     undecided = {bits: count for (bits, known), count in votes.items() if not known}
-    true = {bits: 0.9 if bits.bit_count() >= 2 else 0.1 for bits in undecided}
-    rates = [(0.8, 0.2) for _ in places]
+    true = {bits: 0.9 if bits.bit_count() >= 2 and not bits & _AGAINST else 0.1 for bits in undecided}
+    rates = _RATES
     if len(undecided) < 2:
         return true, rates
     # A weak belief that labelers are better than chance.  It grows with the number of spans, or
@@ -123,7 +129,7 @@ def reliabilities(votes: dict[tuple[int, bool], int]) -> tuple[dict[int, float],
     belief = max(1.0, 0.02 * sum(undecided.values()))
     for _ in range(_ROUNDS):
         sums = [1.0, 1.0]
-        hits = [[0.8 * belief, 0.2 * belief] for _ in places]
+        hits = [[yes * belief, no * belief] for yes, no in _RATES]
         for bits, count in undecided.items():
             for side, part in enumerate((true[bits], 1 - true[bits])):
                 sums[side] += count * part

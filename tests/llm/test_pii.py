@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import uuid
 
 from pyspark.sql import functions as F
 
@@ -76,6 +77,22 @@ def test_secrets_are_found_among_many_exact_spans(spark):
         assert all(found[i] == ["email", "ip", "phone"] for i in range(len(secrets), len(found)))
 
 
+def test_other_identifiers_are_no_secrets(spark):
+    # Invented commit hashes, row ids and access tokens, alone and mixed.
+    rng = random.Random(9)
+    digest = lambda: hashlib.sha1(str(rng.random()).encode()).hexdigest()
+    hashes = [f"fixed in commit {digest()} last week" for _ in range(300)]
+    uuids = [f"row {uuid.UUID(int=rng.getrandbits(128))} was read" for _ in range(300)]
+    bare = [f"see {digest()} for more" for _ in range(100)]
+    tokens = [f'set token = "{digest()}" here' for _ in range(60)] + [f"the password={digest()[:18]} here" for _ in range(60)]
+    for others, secrets in ((hashes, []), (uuids, []), (bare, []), (hashes + uuids + bare, []), (hashes[:100] + uuids[:100], tokens[:60]),
+                            (hashes + uuids + bare, tokens)):
+        docs = spark.createDataFrame(list(enumerate(secrets + others)), "doc_id long, text string")
+        found = {r.doc_id for r in pii.find_personal_data(docs).collect() if r.spans}
+        assert len(found.intersection(range(len(secrets)))) >= 0.95 * len(secrets)
+        assert len(found) - len(secrets) <= 0.05 * len(others)
+
+
 def test_reliable_labelers_are_told_from_noise():
     rng = random.Random(1)
     votes = {}
