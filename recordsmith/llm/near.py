@@ -335,8 +335,10 @@ def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` without those that a smaller doc_id's document stands for.
 
-    Of rows that share a doc_id, and of copies that all lack one, every row stays.
+    Rows that share a doc_id go only if each of them is such a copy, so a text
+    that nothing else stands for is never lost.  Rows without a doc_id stay.
     """
-    extra = near_duplicates(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("_extra")).distinct()
+    extra = (near_duplicates(docs).groupBy(F.col("doc_id").alias("_extra"))
+             .agg(F.bool_and(F.expr("doc_id <> component_id")).alias("copies")).where("copies").select("_extra"))
     # The list of extra documents is far smaller than the texts; hashing it spares a sort of them.
     return docs.join(materialize(extra, "extra").hint("shuffle_hash"), F.col("doc_id") == F.col("_extra"), "left_anti")

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from recordsmith.llm.columns import SPACE, let, words_of
 from recordsmith.llm.text import read_table
+from recordsmith.session import materialize
 
 WINDOW = 5
 
@@ -76,11 +77,14 @@ def measurements(text: Column) -> Column:
         }.items()]))
 
 
+# The failures as bits, over the measurements.
+_BITS = " | ".join(f"(case when {test} then {1 << place}L else 0L end)" for place, test in enumerate(RULES.values()))
+
+
 def ledger(docs: DataFrame) -> DataFrame:
     """doc_id, the measurements and ``failures``, one bit per rule."""
-    bits = " | ".join(f"(case when {test} then {1 << place}L else 0L end)" for place, test in enumerate(RULES.values()))
     return (docs.select("doc_id", measurements(F.col("text")).alias("measured"))
-            .select("doc_id", "measured.*").withColumn("failures", F.expr(bits)))
+            .select("doc_id", "measured.*").withColumn("failures", F.expr(_BITS)))
 
 
 def passes(policy: str = CURRENT) -> Column:
@@ -103,12 +107,11 @@ def keep_good(docs: DataFrame, policy: str = CURRENT) -> DataFrame:
     """The rows of ``docs`` that pass, with their columns unchanged."""
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
     measured = docs.select(row.alias("row"), measurements(F.col("text")).alias("measured"))
-    good = " and ".join(f"not ({RULES[rule]})" for rule in POLICIES[policy])
-    return measured.select("row", "measured.*").where(good).select("row.*")
+    return measured.select("row", "measured.*").withColumn("failures", F.expr(_BITS)).where(passes(policy)).select("row.*")
 
 
 def quality_job(spark: SparkSession, folder: str) -> DataFrame:
     """Measurements of every document, whether it fails the base rules, and whether it is kept."""
-    return ledger(read_table(spark, folder, "documents")).select(
+    return materialize(ledger(read_table(spark, folder, "documents")), "quality-ledger").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (~passes("base")).alias("base_failed"), passes().alias("kept"), "failures")
