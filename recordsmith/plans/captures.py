@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from recordsmith.operators import extract as ex
 from recordsmith.operators import paging as pg
-from recordsmith.operators.scan import Running, prefix_scan
 from recordsmith.plans import listings, profiles
 from recordsmith.schemas import PAGE_KEY
 from recordsmith.session import materialize, new_step_path
@@ -74,39 +76,43 @@ def failed_pages_to_recapture(captures: DataFrame) -> DataFrame:
             .select(*page, F.col("l.run_id").alias("last_run_id"), F.col("l.url").alias("url"), "failures"))
 
 
+def _overtaken_in_block(block: pd.DataFrame) -> pd.DataFrame:
+    """For each late row, the rows of this block from later runs that arrived before it."""
+    times, counts = np.zeros(0, np.int64), np.zeros(len(block), np.int64)
+    arrived = block["arrived_us"].to_numpy()
+    for _, places in sorted(block.groupby("run_id").indices.items(), reverse=True):
+        counts[places] = np.searchsorted(times, arrived[places], "left")
+        times = np.sort(np.concatenate([times, arrived[places]]), kind="stable")
+    return block.assign(inside=counts)[block["late"]]
+
+
 def late_captures(captures: DataFrame, delay_seconds: int = 3600) -> DataFrame:
     """Distinct captures that arrived more than ``delay_seconds`` after capture.
 
     ``overtaken`` counts distinct captures of the same source from later runs
-    that arrived before it.  Each late capture is paired with the later runs
-    of its source (runs are few per source) and the count inside each run is a
-    running count over arrival time, computed as a two-level scan so a large
-    run stays parallel.
+    that arrived before it.  Captures are sorted by arrival into blocks of like
+    size.  Whole earlier blocks count by their sums per run, and only a late
+    capture's own block is compared row by row, so no task sees more than a block.
     """
-    ident = ["run_id", "search_key", "page_no", "kind", "_row", "captured_at", "arrived_at"]
-    # The distinct captures feed four branches; storing them once (metadata only)
-    # keeps the page bodies from being scanned and hashed once per branch.
-    dist = materialize(distinct_captures(captures).select(*META)
-                       .withColumn("_row", F.coalesce(F.col("row_idx"), F.lit(-1))), "distinct_captures")
-    delay_us = delay_seconds * 1_000_000
-    late = dist.where((F.unix_micros("arrived_at") - F.unix_micros("captured_at")) > delay_us)
-    runs = dist.select("source", F.col("run_id").alias("later_run")).distinct()
-    # Probes sort before captures that arrived at the same instant (strictly earlier only).
-    probes = (late.join(runs, "source").where(F.col("later_run") > F.col("run_id"))
-              .select("source", "later_run", (F.unix_micros("arrived_at") * 2).alias("_t"),
-                      F.lit(0).alias("_pt"), F.struct(*ident).alias("_q")))
-    points = dist.select("source", F.col("run_id").alias("later_run"),
-                         (F.unix_micros("arrived_at") * 2 + 1).alias("_t"), F.lit(1).alias("_pt"),
-                         F.lit(None).cast(probes.schema["_q"].dataType).alias("_q"))
-    counted = prefix_scan(probes.unionByName(points), ["source", "later_run"], ["_t"],
-                          [Running("_before", F.col("_pt"))])
-    summed = (counted.where(F.col("_pt") == 0).groupBy("source", "_q")
-              .agg(F.sum("_before").cast("long").alias("overtaken"))
-              .select("source", "_q.*", "overtaken"))
-    out = late.join(summed, ["source"] + ident, "left")
-    return out.select("source", "run_id", "search_key", "page_no", "kind", "row_idx",
-                      "captured_at", "arrived_at",
-                      F.coalesce("overtaken", F.lit(0)).cast("long").alias("overtaken"))
+    # Metadata only, stored once with the block of each row.
+    delay = F.unix_micros("arrived_at") - F.unix_micros("captured_at")
+    rows = materialize(
+        distinct_captures(captures).select(*META, F.unix_micros("arrived_at").alias("arrived_us"),
+                                           (delay > delay_seconds * 1_000_000).alias("late"))
+        .repartitionByRange("source", "arrived_us").withColumn("block", F.spark_partition_id()), "distinct_captures")
+    sums = rows.groupBy("source", "block", "run_id").agg(F.count("*").alias("n"))
+    # For every block and run of a source: captures of later runs in earlier blocks.
+    grid = (sums.select("source", "block").distinct().join(sums.select("source", "run_id").distinct(), "source")
+            .join(sums, ["source", "block", "run_id"], "left"))
+    earlier = Window.partitionBy("source", "run_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy("source", "block").orderBy(F.desc("run_id")).rowsBetween(Window.unboundedPreceding, -1)
+    before = grid.withColumn("n", F.sum("n").over(earlier)).select(
+        "source", "block", "run_id", F.coalesce(F.sum("n").over(later), F.lit(0)).alias("outside"))
+    schema = StructType([*rows.schema.fields, StructField("inside", LongType())])
+    late = rows.groupBy("source", "block").applyInPandas(_overtaken_in_block, schema)
+    return late.join(before, ["source", "block", "run_id"]).select(
+        "source", "run_id", "search_key", "page_no", "kind", "row_idx", "captured_at", "arrived_at",
+        (F.col("inside") + F.col("outside")).alias("overtaken"))
 
 
 def listing_page_keys(captures: DataFrame) -> DataFrame:
