@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 # of such a space: it opens a new piece.  So the ids of a text are the ids of
 # its parts, and a part that was seen before needs no second encoding.
 PART = re.compile(r" (?=\S)")
-_MOST_PARTS = 1_000_000
+_MOST_PARTS = 600_000
 # Texts are split and their new parts encoded together, so many characters at a time.
 _TOGETHER = 1_000_000
 _RUN = 2000
@@ -29,9 +29,10 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Encodes whole texts; a worker process remembers the ids of the parts between spaces.
 
-    Most new parts are a word with or without marks behind it, which are a piece
-    of their own.  Their distinct words are encoded in long runs, which costs far
-    less than one by one; the vocabulary tells where each word's ids begin or end.
+    Where the vocabulary marks the ends of words, white space only separates them.
+    Most new parts are then a word with or without marks behind it, which are a
+    piece of their own.  Their distinct words are encoded in long runs, which costs
+    far less than one by one, and the marked ends tell whose ids are whose.
     """
     _made: dict[str, Encoder] = {}
 
@@ -43,11 +44,11 @@ class Encoder:
             self.known, self.words, self.marks = {}, {}, {}
             self.lowers = bool(tokenizer.normalizer) and tokenizer.normalizer.normalize_str("A") == "a"
             suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
-            # With marked ends of words, white space only separates them; else it belongs to the word behind it.
             self.marks_ends = bool(suffix)
-            self.edges = np.zeros(max(tokenizer.get_vocab().values()) + 1, bool)
-            self.edges[[i for token, i in tokenizer.get_vocab().items()
-                        if (token.endswith(suffix) if suffix else token.startswith("\u0120"))]] = True
+            if suffix:
+                vocabulary = tokenizer.get_vocab()
+                self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+                self.ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         return cls._made[definition]
 
     def encode(self, text: str | None) -> bytes:
@@ -60,7 +61,7 @@ class Encoder:
         for text in texts:
             held.append(["", *(text or "").replace("\n", " ").split(" ")] if self.marks_ends else PART.split(text or ""))
             size += len(text or "")
-            if size >= _TOGETHER:
+            if size >= _TOGETHER or not self.marks_ends:
                 yield from self._encode(held)
                 held, size = [], 0
         yield from self._encode(held)
@@ -73,7 +74,11 @@ class Encoder:
                 self.words.clear()
                 self.marks.clear()
                 new = parts
-            self._learn(new)
+            if self.marks_ends:
+                self._learn(new)
+            else:
+                new = list(new)
+                self.known.update(zip(new, self._each([" " + part for part in new])))
         for first, *rest in texts:
             head = self.tokenizer.encode(first, add_special_tokens=False).ids if first else []
             yield array("I", head).tobytes() + b"".join(map(self.known.__getitem__, rest))
@@ -96,10 +101,9 @@ class Encoder:
             run = new[at:at + _RUN]
             ids = np.array(self.tokenizer.encode_batch_fast(
                 [" " + " ".join(run)], add_special_tokens=False)[0].ids, np.uint32)
-            edges = np.flatnonzero(self.edges[ids])
-            bounds = np.append(0, edges + 1) if self.marks_ends else np.append(edges, len(ids))
-            # A letter that becomes several pieces shows as an edge too many: then each word is encoded by itself.
-            exact = len(edges) == len(run) and bounds[0] == 0 and bounds[-1] == len(ids)
+            bounds = np.append(0, np.flatnonzero(self.ends[ids]) + 1)
+            # A letter that becomes several pieces shows as an end too many: then each word is encoded by itself.
+            exact = len(bounds) == len(run) + 1 and bounds[-1] == len(ids)
             whole, ends = ids.tobytes(), (bounds * 4).tolist()
             self.words.update(zip(run, map(whole.__getitem__, map(slice, ends, ends[1:])) if exact
                                   else self._each([" " + word for word in run])))
