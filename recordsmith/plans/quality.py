@@ -1,10 +1,6 @@
-"""Data-quality jobs: layout drift detection and cross-registry licensee matching.
+"""``layout_drift`` flags captured pages whose structure no longer fits their registry's layout.
 
-``layout_drift`` flags captured pages whose structure no longer fits their
-registry's layout, so extraction rules can be fixed before records go
-missing.  ``licensee_matching`` links records of the same person across
-registries by a normalized name, city and profession; it groups on a match key
-and never pairs records, so a common name costs one group, not its square.
+Extraction rules can then be fixed before records go missing.
 """
 
 from __future__ import annotations
@@ -13,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordsmith.operators import extract as ex
-from recordsmith.plans import listings, profiles
 from recordsmith.schemas import CAPTURE_KEY, PROFILE_LABEL_FIELDS
 from recordsmith.session import materialize
 from recordsmith.sources import tables as t
@@ -74,49 +69,5 @@ def layout_drift(captures: DataFrame, registries: DataFrame) -> DataFrame:
     return out.select(*base, "i.issue", "i.detail")
 
 
-def _name_key(name):
-    tokens = F.split(F.trim(F.regexp_replace(F.lower(name), r"[^\p{L}\p{N} ]+", " ")), r"\s+")
-    return F.array_join(F.array_sort(F.filter(tokens, lambda x: F.length(x) > 1)), " ")
-
-
-def _norm(c):
-    return F.lower(F.trim(F.regexp_replace(c, r"\s+", " ")))
-
-
-def licensee_matching(captures: DataFrame, registries: DataFrame) -> DataFrame:
-    """Records of persons found in two or more registries, with a shared ``person_id``.
-
-    Match key: the name's tokens (lower-case, punctuation and initials dropped,
-    sorted, so ``Last, First M`` equals ``First M Last``), the city and the
-    profession.
-    """
-    grid = listings.listing_records(captures, registries).select(
-        "source", "licenseNumber", "fullName", "city", "profession")
-    compact = listings.compact_records(captures, registries).select(
-        "source", "licenseNumber", "fullName",
-        F.split(F.col("profileLocation"), ", ").getItem(0).alias("city"), "profession")
-    cards = profiles.profile_records(captures).where(F.col("has_card")).select(
-        "source", "licenseNumber", "fullName", "city", F.col("professionName").alias("profession"))
-    recs = (grid.unionByName(compact).unionByName(cards)
-            .where(F.coalesce(F.col("licenseNumber"), F.lit("")) != "")
-            .select("source", "licenseNumber", "fullName",
-                    _name_key(F.col("fullName")).alias("name_key"),
-                    _norm(F.col("city")).alias("city_key"), _norm(F.col("profession")).alias("prof_key"))
-            .where((F.col("name_key") != "") & F.col("city_key").isNotNull() & (F.col("city_key") != ""))
-            .dropDuplicates(["source", "licenseNumber", "name_key", "city_key", "prof_key"]))
-    # Stored once: the per-person counts and the final join both read it.
-    recs = materialize(recs.withColumn("person_id", F.substring(F.sha2(F.concat_ws(
-        "|", "name_key", "city_key", "prof_key"), 256), 1, 16)), "match_keys")
-    spread = (recs.groupBy("person_id").agg(F.count_distinct("source").cast("long").alias("registries"))
-              .where(F.col("registries") >= 2))
-    return (recs.join(spread, "person_id")
-            .select("person_id", "registries", "source", "licenseNumber", "fullName",
-                    F.col("city_key").alias("city"), F.col("prof_key").alias("profession")))
-
-
 def layout_drift_job(spark: SparkSession, root: str) -> DataFrame:
     return layout_drift(t.read_captures(spark, root), t.read_registries(spark, root))
-
-
-def licensee_matching_job(spark: SparkSession, root: str) -> DataFrame:
-    return licensee_matching(t.read_captures(spark, root), t.read_registries(spark, root))

@@ -135,22 +135,22 @@ def write_refreshed_history(refreshed: DataFrame, history_lines: DataFrame, path
 
 # -- entry points over a folder of tables ------------------------------------
 
-def _all_captures(spark: SparkSession, root: str) -> DataFrame:
+def all_captures(spark: SparkSession, root: str) -> DataFrame:
     return t.read_captures(spark, root).unionByName(t.read_rechecks(spark, root))
 
 
 def licensee_versions_job(spark: SparkSession, root: str) -> DataFrame:
-    return licensee_versions(captured_records(_all_captures(spark, root), t.read_registries(spark, root)))
+    return licensee_versions(captured_records(all_captures(spark, root), t.read_registries(spark, root)))
 
 
 def discipline_changes_job(spark: SparkSession, root: str) -> DataFrame:
-    return discipline_changes(_all_captures(spark, root))
+    return discipline_changes(all_captures(spark, root))
 
 
 def refresh_history_job(spark: SparkSession, root: str) -> DataFrame:
     """Store the refreshed history in a new shared folder and return what it holds for each licensee."""
     lines = t.read_history_lines(spark, root)
-    records = captured_records(_all_captures(spark, root), t.read_registries(spark, root))
+    records = captured_records(all_captures(spark, root), t.read_registries(spark, root))
     refreshed = materialize(refresh_history(records, hist.import_history(lines)), "refreshed")
     write_refreshed_history(refreshed, lines, os.path.join(new_step_path(spark, "refresh"), "history_lines.parquet"))
     return refreshed
