@@ -104,42 +104,74 @@ def next_unvisited(links: DataFrame, visited: DataFrame) -> DataFrame:
     return best.select(*SEARCH_KEY, "from_page", "l.link_idx", "l.href", "l.number")
 
 
-def reachable_pages(pages: DataFrame, links: DataFrame, checkpoint_every: int = 8) -> DataFrame:
-    """Breadth-first search from page 1 over numbered pager links, per search.
-
-    Each round joins the frontier with the link edges and removes pages
-    already reached; it stops when the frontier is empty.  Nodes and edges are
-    stored once; each frontier is written with a reliable checkpoint (to the
-    shared checkpoint folder), and the growing set of reached pages every few
-    rounds, so lineage stays short and a lost executor only costs the current
-    round.  The number of rounds is the largest hop count of any search.
+def _by_search(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """(search, page_no, hops) of the pages reached from page 1, found one hop at a time."""
+    reached = nodes.where(F.col("page_no") == 1).select(*SEARCH_KEY, "page_no", F.lit(0).cast("long").alias("hops")).checkpoint()
+    frontier, hops = reached, 0
+    while not frontier.isEmpty():
+        hops += 1
+        frontier = (frontier.select(*SEARCH_KEY, F.col("page_no").alias("src")).join(edges, SEARCH_KEY + ["src"])
+                    .select(*SEARCH_KEY, F.col("dst").alias("page_no")).distinct()
+                    .join(reached, SEARCH_KEY + ["page_no"], "left_anti")
+                    .withColumn("hops", F.lit(hops).cast("long"))).checkpoint()
+        reached = reached.unionByName(frontier)
+        if hops % 8 == 0:
+            reached = reached.checkpoint()
+    return reached
+
+
+def _by_jumps(nodes: DataFrame, forward: DataFrame) -> DataFrame:
+    """(search, page_no, hops) like ``_by_search``, for searches whose pagers leave no page out.
+
+    There, the pages within some hops are always the first ones up to a place,
+    and one more hop leads to the furthest place that any of them links to.
+    Those jumps are followed in steps of 1, 2, 4, ... at once, so the rounds grow
+    with the logarithm of the hops.
     """
-    checkpoint_root(pages.sparkSession)
-    # Nodes and edges are stored once: every round joins them again, and their
-    # inputs (pager links) come from parsing pages, which must not rerun per round.
-    nodes = materialize(pages.select(*SEARCH_KEY, "page_no").distinct(), "bfs_nodes")
-    edges = materialize(
-        links.select(*SEARCH_KEY, F.col("page_no").alias("src"), F.col("number").alias("dst"))
-        .join(nodes.withColumnRenamed("page_no", "dst"), SEARCH_KEY + ["dst"], "left_semi")
-        .distinct(), "bfs_edges")
-    reached = nodes.where(F.col("page_no") == 1).withColumn("hops", F.lit(0).cast("long"))
-    reached = reached.checkpoint()
-    frontier = reached
-    rounds = 0
+    furthest = prefix_scan(nodes.join(forward, SEARCH_KEY + ["place"], "left"), SEARCH_KEY, ["place"],
+                           [Running("to", F.col("furthest"), "max")])
+    jumps = furthest.where(F.col("to") > F.col("place")).select(*SEARCH_KEY, "place", "to").checkpoint()
+    stops = nodes.where(F.col("place") == 1).select(*SEARCH_KEY, "place").checkpoint()
     while True:
-        rounds += 1
-        step = (frontier.select(*SEARCH_KEY, F.col("page_no").alias("src"))
-                .join(edges, SEARCH_KEY + ["src"])
-                .select(*SEARCH_KEY, F.col("dst").alias("page_no")).distinct()
-                .join(reached, SEARCH_KEY + ["page_no"], "left_anti")
-                .withColumn("hops", F.lit(rounds).cast("long")))
-        step = step.checkpoint()
-        if step.isEmpty():
+        found = stops.join(jumps, SEARCH_KEY + ["place"]).select(*SEARCH_KEY, F.col("to").alias("place")).checkpoint()
+        if found.isEmpty():
             break
-        reached = reached.unionByName(step)
-        if rounds % checkpoint_every == 0:
-            reached = reached.checkpoint()
-        frontier = step
+        stops = stops.unionByName(found)
+        onward = jumps.select(*SEARCH_KEY, F.col("place").alias("to"), F.col("to").alias("end"))
+        jumps = jumps.join(onward, SEARCH_KEY + ["to"]).select(*SEARCH_KEY, "place", F.col("end").alias("to")).checkpoint()
+    last = stops.groupBy(*SEARCH_KEY).agg(F.max("place").alias("last"))
+    marked = nodes.join(stops.withColumn("stop", F.lit(1)), SEARCH_KEY + ["place"], "left")
+    counted = prefix_scan(marked, SEARCH_KEY, ["place"], [Running("hops", F.col("stop"), inclusive=False)])
+    return (counted.join(last, SEARCH_KEY).where(F.col("place") <= F.col("last"))
+            .select(*SEARCH_KEY, "page_no", F.col("hops").cast("long").alias("hops")))
+
+
+def reachable_pages(pages: DataFrame, links: DataFrame) -> DataFrame:
+    """Per captured page whether numbered pager links lead to it from page 1, and in how many hops.
+
+    Most pagers show neighbouring pages without a gap; such searches need few
+    rounds however many pages they have (see ``_by_jumps``).  The others are
+    followed hop by hop.  Pages and links are stored once, and so is every
+    round, in the shared checkpoint folder: a lost executor costs one round.
+    """
+    checkpoint_root(pages.sparkSession)
+    # The links come from parsing pages, which must not rerun in every round.
+    nodes = materialize(prefix_scan(pages.select(*SEARCH_KEY, "page_no").distinct(), SEARCH_KEY, ["page_no"],
+                                    [Running("place", F.lit(1).cast("long"))]), "pager_nodes")
+    target = nodes.select(*SEARCH_KEY, F.col("page_no").alias("dst"), F.col("place").alias("dst_place"))
+    edges = materialize(
+        links.select(*SEARCH_KEY, F.col("page_no").alias("src"), F.col("number").alias("dst")).distinct()
+        .join(target, SEARCH_KEY + ["dst"])
+        .join(nodes.withColumnRenamed("page_no", "src"), SEARCH_KEY + ["src"]), "pager_links")
+    forward = edges.where(F.col("dst_place") > F.col("place")).groupBy(*SEARCH_KEY, "place").agg(
+        F.max("dst_place").alias("furthest"), F.count("*").alias("links"))
+    gaps = forward.where(F.col("links") < F.col("furthest") - F.col("place")).select(*SEARCH_KEY)
+    late = nodes.where((F.col("place") == 1) & (F.col("page_no") != 1)).select(*SEARCH_KEY)
+    other = materialize(gaps.unionByName(late).distinct(), "pagers_with_gaps")
+    reached = _by_jumps(nodes.join(other, SEARCH_KEY, "left_anti"), forward.join(other, SEARCH_KEY, "left_anti"))
+    if not other.isEmpty():
+        reached = reached.unionByName(_by_search(nodes.join(other, SEARCH_KEY, "left_semi"),
+                                                 edges.select(*SEARCH_KEY, "src", "dst")))
     out = nodes.join(reached, SEARCH_KEY + ["page_no"], "left")
     return out.select(*SEARCH_KEY, "page_no", F.col("hops").isNotNull().alias("reachable"), "hops")
 
