@@ -19,7 +19,7 @@ from recordsmith.operators import extract as ex
 from recordsmith.operators import paging as pg
 from recordsmith.plans import listings, profiles
 from recordsmith.schemas import PAGE_KEY
-from recordsmith.session import materialize, new_step_path
+from recordsmith.session import materialize, new_step_path, table_path
 from recordsmith.sources import tables as t
 
 META = ["source", "run_id", "search_key", "page_no", "kind", "row_idx", "url", "captured_at", "arrived_at"]
@@ -145,6 +145,15 @@ def read_captures_job(spark: SparkSession, root: str) -> DataFrame:
     return quarantine_captures(spark, t.read_captures(spark, root), new_step_path(spark, "validated"))
 
 
+def store_captures_job(spark: SparkSession, root: str) -> DataFrame:
+    """Store the captures by registry and run in a new shared folder; returns what each run holds."""
+    out = new_step_path(spark, "capture-store")
+    t.store_captures(t.read_captures(spark, root), table_path(out, "captures"))
+    return t.read_captures(spark, out).groupBy("source", "run_id").agg(
+        F.count("*").alias("captures"), F.min("captured_at").alias("first_captured_at"),
+        F.max("arrived_at").alias("last_arrived_at"))
+
+
 def failed_pages_to_recapture_job(spark: SparkSession, root: str) -> DataFrame:
     return failed_pages_to_recapture(t.read_captures(spark, root))
 

@@ -21,8 +21,22 @@ def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFr
 
 
 def read_captures(spark: SparkSession, root: str) -> DataFrame:
-    """All captured pages: one row per capture, possibly delivered more than once."""
-    return read_table(spark, root, "captures", schemas.CAPTURES)
+    """All captured pages: one row per capture, possibly delivered more than once.
+
+    The table may be one that ``store_captures`` wrote; jobs then read only the
+    registries and runs that they ask for.
+    """
+    return read_table(spark, root, "captures", schemas.CAPTURES).select(*schemas.CAPTURES.fieldNames())
+
+
+def store_captures(captures: DataFrame, path: str) -> None:
+    """Add captures to the table at ``path``, in one folder per registry and run.
+
+    Captures of one folder are gathered before writing, so that it gets few
+    files; a large registry is dealt to several tasks.
+    """
+    (captures.hint("rebalance", "source", "run_id").write.mode("append")
+     .partitionBy("source", "run_id").parquet(path))
 
 
 def read_rechecks(spark: SparkSession, root: str) -> DataFrame:
