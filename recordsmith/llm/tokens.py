@@ -15,7 +15,9 @@ from tokenizers import Tokenizer
 # of such a space: it opens a new piece.  So the ids of a text are the ids of
 # its parts, and a part that was seen before needs no second encoding.
 PART = re.compile(r" (?=\S)")
+# So many parts are remembered; parts of word vocabularies are shorter and have fewer ids.
 _MOST_PARTS = 600_000
+_MOST_WORD_PARTS = 1_000_000
 # Texts are split and their new parts encoded together, so many characters at a time.
 _TOGETHER = 1_000_000
 _RUN = 2000
@@ -69,7 +71,7 @@ class Encoder:
     def _encode(self, texts: list[list[str]]) -> Iterator[bytes]:
         parts = {part for text in texts for part in text[1:]}
         if new := parts.difference(self.known):
-            if len(self.known) > _MOST_PARTS:
+            if len(self.known) > (_MOST_WORD_PARTS if self.marks_ends else _MOST_PARTS):
                 self.known.clear()
                 self.words.clear()
                 self.marks.clear()
