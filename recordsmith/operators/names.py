@@ -44,7 +44,8 @@ def one_edit_apart(texts: DataFrame, others: DataFrame) -> DataFrame:
     text = texts.toDF("text").distinct()
     other = others.toDF("other").distinct()
     equal = text.join(other, F.col("text") == F.col("other")).select("text", "other", F.lit(0).cast("long").alias("edits"))
-    near = (_with_openings(text, "text").join(_with_openings(other, "other"), "key")
+    # The planner sizes the openings like the texts they are made from and would broadcast them, many times larger.
+    near = (_with_openings(text, "text").join(_with_openings(other, "other").hint("merge"), "key")
             .where((F.col("text") != F.col("other")) & (F.levenshtein("text", "other", 1) == 1))
             .select("text", "other").distinct())
     return equal.unionByName(near.withColumn("edits", F.lit(1).cast("long")))
