@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pyarrow.parquet as pq
 import pytest
@@ -157,3 +158,22 @@ def test_quotes_and_slashes_in_tags_lose_no_cell(cell, text):
             cells += [node.text()] if node.tag == "td" else []
             stack += reversed(node.children)
     assert cells == [text, "01"]
+
+
+def test_equal_attributes_are_read_once():
+    row = parse_html('<div class="label">City</div><div class="label">State</div><div CLASS="label" class=x>County</div>')
+    first, second, third = row.doc
+    assert first.attrs is second.attrs
+    assert first.attrs == third.attrs == {"class": "label"}
+
+
+def test_any_order_of_tags_gives_the_tree_of_the_standard_tokenizer():
+    tags = ["<p>", "</p>", "<div>", "</div>", "<td>", "</td>", "<tr>", "</tr>", "<table>", "</table>", "<tbody>", "<a href=x>",
+            "</a>", "<li>", "</ul>", "<option>", "<script>a<b</script>", "<br>", "a &amp; b", "<input value='a>b'>", "</tbody>"]
+    choice = random.Random(7)
+
+    def shape(el):
+        return el.tag, el.attrs, [c if isinstance(c, str) else shape(c) for c in el.children]
+    for _ in range(2000):
+        html = "".join(choice.choices(tags, k=12)) + "<br>"
+        assert shape(parse_html(html)) == shape(parse_html_stdlib(html)), html
