@@ -177,3 +177,9 @@ def test_any_order_of_tags_gives_the_tree_of_the_standard_tokenizer():
     for _ in range(2000):
         html = "".join(choice.choices(tags, k=12)) + "<br>"
         assert shape(parse_html(html)) == shape(parse_html_stdlib(html)), html
+
+
+def test_a_page_read_without_cells_keeps_all_else():
+    whole, lean = page_features(LISTING_FIXTURE), page_features(LISTING_FIXTURE, cells=False)
+    assert whole["grid"].pop("rows") and lean["grid"].pop("rows") == []
+    assert lean == whole
