@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 
 from conftest import FAILED_PAGE, capture, captures_df, grid_page, listing_row
 from recordsmith.functions.html import JS_TRIM_CHARS, page_features
+from recordsmith.operators import extract as ex
 from recordsmith.plans import captures as cp
 from recordsmith.plans import listings, profiles
 
@@ -145,3 +146,10 @@ def test_paging_reports_match_plain_python(spark, data_dir):
         got = {tuple(tuple(v) if isinstance(v, list) else v for v in r)
                for r in JOBS[name](spark, root).select(*cols).collect()}
         assert got == want[name], name
+
+
+def test_pager_links_need_no_cells(spark, monkeypatch):
+    parse, parsed = ex.parsed_pages, []
+    monkeypatch.setattr(ex, "parsed_pages", lambda *args, **more: parsed.append(parse(*args, **more)) or parsed[-1])
+    assert listings.pager_links(_hand_built(spark)).count() == 12
+    assert parsed[0].where("size(grid.rows) > 0").isEmpty()
