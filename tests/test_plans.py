@@ -1,11 +1,12 @@
-"""Physical plans: filters reach the scan, HTML never crosses a shuffle, pages parse once."""
+"""Physical plans: filters reach the scan, HTML of result grids never crosses a shuffle, pages and lines parse once."""
 
 from __future__ import annotations
 
 import os
 
+from conftest import action_page, capture, captures_df, card_page, lines_df, registries_df
 from recordsmith.plans import listings, profiles
-from recordsmith.sources import tables as t
+from recordsmith.sources import history, tables as t
 
 
 def _plan(df):
@@ -33,3 +34,19 @@ def test_profile_plan_parses_each_page_kind_once(spark, data_dir):
     plan = _plan(status)
     assert plan.count("ArrowEvalPython") == 1
     assert not _exchanges_carry_html(plan)
+
+
+def test_pages_of_card_registries_are_dealt_out_before_they_are_parsed(spark):
+    registries = registries_df(spark, [("reg.example", "cards")])
+    captures = captures_df(spark, [capture(html=action_page(1)),
+                                   capture(kind="detail", row_idx=0, html=card_page("000001"))]).coalesce(1)
+    for pages in (profiles.listing_pages(captures, registries, "cards"), profiles.detail_pages(captures)):
+        before_parsing = _plan(pages).split("ArrowEvalPython")[1]
+        assert "Exchange hashpartitioning" in before_parsing
+        assert pages.count() == 1
+
+
+def test_history_lines_parse_once_whatever_fields_are_asked_for(spark):
+    lines = lines_df(spark, [("history/a.example/profiles.jsonl", 1, '{"licenseeName":"Legacy Example"}')])
+    assert _plan(history.history_keys(lines)).count("from_json(StructField(") == 1
+    assert _plan(history.history_number_keys(lines)).count("from_json(StructField(") == 1
