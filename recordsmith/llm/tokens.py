@@ -61,13 +61,21 @@ class Encoder:
         """``encode`` for each text, in order."""
         held, size = [], 0
         for text in texts:
-            held.append(["", *(text or "").replace("\n", " ").split(" ")] if self.marks_ends else PART.split(text or ""))
+            held.append(["", *(text or "").replace("\n", " ").split(" ")] if self.marks_ends else self._parts(text or ""))
             size += len(text or "")
             if size >= _TOGETHER or not self.marks_ends:
                 yield from self._encode(held)
                 held, size = [], 0
         yield from self._encode(held)
 
+    def _parts(self, text: str) -> list[str]:
+        """``PART.split(text)``, which takes far longer than a split at every space and is seldom needed."""
+        parts = text.split(" ")
+        # Known parts never begin with white space.
+        if any(not part or part[0].isspace() for part in set(parts[1:]).difference(self.known)):
+            return PART.split(text)
+        return parts
+
     def _encode(self, texts: list[list[str]]) -> Iterator[bytes]:
         parts = {part for text in texts for part in text[1:]}
         if new := parts.difference(self.known):
